@@ -1,0 +1,67 @@
+"""Frequent items with bounded error (mergeable Misra-Gries summaries).
+
+Each partition folds its Arrow batches into a summary of at most
+``capacity`` counters: a batch's exact value counts are merged in, and when
+more than ``capacity`` keys remain, the (capacity+1)-th largest count is
+subtracted from all and non-positive counters drop.  Every count is then
+under-estimated by at most rows/(capacity+1) of that partition, so the sum
+of the partition summaries under-counts any key by at most N/(capacity+1).
+Only the summaries are shuffled, never one row per distinct key.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "is_total BOOLEAN, key STRING, n BIGINT"
+
+
+def _prune(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summaries(capacity: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            keys = batch["key"].dropna()
+            total += len(keys)
+            if len(keys) == 0:
+                continue
+            counts = counts.add(keys.value_counts(), fill_value=0).astype("int64")
+            counts = _prune(counts, capacity)
+        out = pd.DataFrame({"is_total": False, "key": counts.index.astype(object),
+                            "n": counts.values.astype("int64")})
+        totals = pd.DataFrame({"is_total": [True], "key": [None], "n": [total]})
+        yield pd.concat([out, totals], ignore_index=True)
+    return fold
+
+
+def frequent_items(df: DataFrame, column: str, phi: float,
+                   error: float = 0.001) -> DataFrame:
+    """(key, n_est) for every non-NULL value of ``column`` whose share of the
+    non-NULL rows may be at least ``phi``.
+
+    Every key with count >= phi*N is returned, none with count below
+    (phi - error)*N, and n_est is at most error*N below the true count.
+    """
+    capacity = math.ceil(1.0 / error)
+    summaries = (df.select(F.col(column).cast("string").alias("key"))
+                 .mapInPandas(_summaries(capacity), SUMMARY_SCHEMA))
+    merged = summaries.groupBy("is_total", "key").agg(F.sum("n").alias("n"))
+    total = merged.filter("is_total").select(F.col("n").alias("total"), F.lit(1).alias("_one"))
+    candidates = merged.filter(~F.col("is_total")).withColumn("_one", F.lit(1))
+    # The total is a single row, so broadcasting it is safe at any scale.
+    joined = candidates.join(F.broadcast(total), "_one")
+    return (joined.filter(F.col("n") >= F.lit(phi - error) * F.col("total"))
+            .select(F.col("key"), F.col("n").alias("n_est")))
