@@ -21,12 +21,12 @@ def _norm(value, digits: int):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, _norm(v, digits)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v, digits) for v in value)
     return value
 
 
