@@ -2,29 +2,47 @@
 
 The raw log holds exact repeats and re-ratings.  A film's *current* rating
 by a user is the row with the latest ``rated_at``; on a tie, the greatest
-rating.  That is ``max(struct(rated_at, rating))`` per (user, item), an
-ordinary aggregate with map-side combining, so repeats collapse before
-the shuffle and no window sort is needed.
+rating.  Both are packed into one BIGINT that orders exactly like the pair
+(rated_at, rating), so the choice is a plain ``max`` per (user, item): a
+hash aggregate with map-side combining, where repeats collapse before the
+shuffle and nothing is sorted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinesift.operators.relational import stats_by
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "rated_at")
 
+# rated_at * 2^21 + (rating + 2^20): exact and order-preserving for ratings
+# in [-2^20, 2^20) and |rated_at| < 2^42 seconds; other rows stop the job.
+RATING_BITS = 21
+RATING_OFFSET = 1 << (RATING_BITS - 1)
+MAX_ABS_TIME = 1 << 42
+
+
+def _packed(rating: Column, rated_at: Column) -> Column:
+    fits = (rating >= -RATING_OFFSET) & (rating < RATING_OFFSET) & \
+        (F.abs(rated_at) < MAX_ABS_TIME)
+    packed = F.shiftleft(rated_at.cast("bigint"), RATING_BITS) + \
+        (rating.cast("bigint") + F.lit(RATING_OFFSET))
+    return F.when(fits, packed).otherwise(F.raise_error(F.concat(
+        F.lit("rating or rated_at out of range: "), rating.cast("string"), F.lit(" "),
+        rated_at.cast("string"))))
+
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (user_id, item_id): the latest rating, ties to the greatest."""
-    latest = F.max(F.struct("rated_at", "rating")).alias("latest")
+    latest = F.max(_packed(F.col("rating"), F.col("rated_at"))).alias("latest")
+    low = F.col("latest").bitwiseAND(F.lit((1 << RATING_BITS) - 1))
     return (ratings.select(*RATING_COLUMNS)
             .groupBy("user_id", "item_id").agg(latest)
             .select("user_id", "item_id",
-                    F.col("latest.rating").alias("rating"),
-                    F.col("latest.rated_at").alias("rated_at")))
+                    (low - F.lit(RATING_OFFSET)).cast("int").alias("rating"),
+                    F.shiftright(F.col("latest"), RATING_BITS).alias("rated_at")))
 
 
 def item_stats(current: DataFrame) -> DataFrame:
