@@ -30,6 +30,7 @@ def spark():
         "spark.default.parallelism": "8",
         "spark.checkpoint.dir": ckpt,
         "spark.driver.memory": "8g",
+        "spark.sql.maxMetadataStringLength": "4096",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session
