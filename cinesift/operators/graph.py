@@ -70,8 +70,6 @@ def breadth_first(edges: DataFrame, source: int, max_hops: int = 10,
         if target is not None and step.filter(F.col("id") == target).limit(1).count():
             found = level
             break
-    if target is not None and found is None:
-        found = None
     return SearchResult(reached, found)
 
 

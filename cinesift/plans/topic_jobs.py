@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cinesift.functions.envelopes import envelope_payload, wrap_string
 from cinesift.session import shared_folder
-from cinesift.sources.stores import _read_small_text, _write_small_text
+from cinesift.sources.files import path_exists, read_small_text, write_small_text
 from cinesift.sources.topics import TopicLog
 from cinesift.streaming.sources import (RECORD_SCHEMA, STAMPED_LINE_SCHEMA,
                                         parquet_stream)
@@ -79,10 +79,10 @@ def topic_subscribe(spark: SparkSession, tables_dir: str,
     stream = parquet_stream(spark, table_path(tables_dir, "topic_records"), RECORD_SCHEMA)
     if start == "latest":
         marker = os.path.join(work, "started_at.json")
-        text = _read_small_text(spark, marker)
+        text = read_small_text(spark, marker)
         if text is None:
             text = json.dumps({"started_at": dt.datetime.now(dt.timezone.utc).isoformat()})
-            _write_small_text(spark, marker, text)
+            write_small_text(spark, marker, text)
         began = dt.datetime.fromisoformat(json.loads(text)["started_at"])
         stream = stream.filter(F.col("_metadata.file_modification_time")
                                > F.lit(began.replace(tzinfo=None)))
@@ -94,17 +94,11 @@ def topic_subscribe(spark: SparkSession, tables_dir: str,
     (chosen.writeStream.format("parquet").option("path", out)
      .option("checkpointLocation", os.path.join(work, "checkpoint"))
      .trigger(availableNow=True).start().awaitTermination())
-    if _has_output(spark, out):
+    if path_exists(spark, out):
         return spark.read.schema(RECORD_SCHEMA).parquet(out)
     return spark.createDataFrame([], RECORD_SCHEMA)
 
 
-def _has_output(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 TOPIC_TO_FILES_SQL = """SELECT json_extract_string(msg_value, '$.payload') AS line
 FROM topic_records
 WHERE topic = 'audit_trail' AND json_valid(msg_value)
@@ -138,7 +132,7 @@ def topic_to_files(spark: SparkSession, tables_dir: str, topic: str = "audit_tra
 
 
 def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    if not _has_output(spark, folder):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], "line STRING")
     return spark.read.text(folder).select(F.col("value").alias("line"))
 

@@ -25,41 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_POINTER = "_CURRENT"
-
+from cinesift.sources.files import path_exists, read_small_text, write_small_text
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, hpath
-
-
-def _write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text file atomically: write aside, then rename."""
-    jvm, fs, target = _hadoop_fs(spark, path)
-    aside = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(aside, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(aside, target)
-
-
-def _read_small_text(spark: SparkSession, path: str) -> str | None:
-    jvm, fs, target = _hadoop_fs(spark, path)
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
+_POINTER = "_CURRENT"
 
 
 class KeyedTable:
@@ -73,7 +41,7 @@ class KeyedTable:
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
     def _current_version(self) -> str | None:
-        text = _read_small_text(self.spark, os.path.join(self.path, _POINTER))
+        text = read_small_text(self.spark, os.path.join(self.path, _POINTER))
         return json.loads(text)["version"] if text else None
 
     def read(self) -> DataFrame:
@@ -113,7 +81,7 @@ class KeyedTable:
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(os.path.join(self.path, version))
-        _write_small_text(self.spark, os.path.join(self.path, _POINTER),
+        write_small_text(self.spark, os.path.join(self.path, _POINTER),
                           json.dumps({"version": version}))
         return self.read()
 
@@ -130,8 +98,7 @@ class DocumentCollection:
         rows.select(*[f.name for f in self.schema.fields]).write.mode("append").json(self.path)
 
     def read(self) -> DataFrame:
-        _, fs, target = _hadoop_fs(self.spark, self.path)
-        if not fs.exists(target):
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).option("mode", "FAILFAST").json(self.path)
 
