@@ -81,3 +81,27 @@ def directions_into(edges: DataFrame, reached: DataFrame, target: int,
     parents = reached.filter(F.col("distance") == distance - 1).select(F.col("id").alias("src"))
     into = edges.filter(F.col("dst") == target).select("src")
     return into.join(parents, "src", "left_semi").count()
+
+
+def vertices_with_default(edges: DataFrame, names: DataFrame, default: str = "Nobody") -> DataFrame:
+    """Named ids plus every edge endpoint, each once; unnamed ones take ``default``."""
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+    ids = ends.unionByName(names.select("id")).distinct()
+    return ids.join(names, "id", "left").select(
+        "id", F.coalesce("name", F.lit(default)).alias("name"))
+
+
+def join_frontier(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """Send distance + 1 along each out-edge of the frontier (id, distance);
+    keep the least distance per reached vertex."""
+    sent = frontier.join(edges, frontier["id"] == edges["src"]).select(
+        F.col("dst").alias("id"), (F.col("distance") + 1).alias("distance"))
+    return sent.groupBy("id").agg(F.min("distance").alias("distance"))
+
+
+def merge_adjacency(records: DataFrame) -> DataFrame:
+    """Merge (id, neighbours, distance) records of one vertex: the union of
+    neighbour lists (sorted) and the least distance."""
+    return records.groupBy("id").agg(
+        F.sort_array(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
+        F.min("distance").alias("distance"))

@@ -83,3 +83,38 @@ def with_titles(df: DataFrame, movies: DataFrame, key: str = "item_id",
 def join_inner_titles(df: DataFrame, movies: DataFrame, key: str = "item_id") -> DataFrame:
     """Inner join of an aggregate to the catalogue: films missing from it drop."""
     return df.join(movies.select(F.col("item_id").alias(key), "title"), key, "inner")
+
+
+def join_self_pairs(ratings: DataFrame, key: str = "user_id", item: str = "item_id",
+                    value: str = "rating") -> DataFrame:
+    """(key, item_a, item_b, rating_a, rating_b) for every two items of one
+    key with item_a < item_b; repeated rows multiply."""
+    a = ratings.select(key, F.col(item).alias("item_a"), F.col(value).alias("rating_a"))
+    b = ratings.select(key, F.col(item).alias("item_b"), F.col(value).alias("rating_b"))
+    return a.join(b, key).filter(F.col("item_a") < F.col("item_b"))
+
+
+def join_aggregates(counts: DataFrame, means: DataFrame, key: str) -> DataFrame:
+    """Join two aggregates of one input on their key.  Prefer ``stats_by``,
+    which computes both in one pass without the join."""
+    return counts.join(means, key)
+
+
+def count_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """One row: all rows and those matching ``predicate``, in one pass."""
+    return df.agg(F.count(F.lit(1)).alias("n"), F.count_if(predicate).alias("n_matching"))
+
+
+def filter_having(stats: DataFrame, column: str, above: float | None = None,
+                  below: float | None = None) -> DataFrame:
+    """Strict thresholds on an aggregate column."""
+    if above is not None:
+        stats = stats.filter(F.col(column) > above)
+    if below is not None:
+        stats = stats.filter(F.col(column) < below)
+    return stats
+
+
+def limit_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> DataFrame:
+    """Any ``n`` rows as a preview; with ``order``, the first n in that order."""
+    return df.orderBy(*order).limit(n) if order else df.limit(n)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinesift.operators.graph import breadth_first, directions_into
+from cinesift.operators.graph import breadth_first, directions_into, vertices_with_default
 from cinesift.operators.graph import vertex_degrees as degrees_of
 from cinesift.operators.relational import top_k
 from cinesift.sources.graph_text import adjacency_edges, vertex_names
@@ -82,27 +82,19 @@ def most_connected(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
             .select("id", "name", "degree"))
 
 
-def _vertices(edges: DataFrame, names: DataFrame) -> DataFrame:
-    """Named ids plus every edge endpoint, each once, with its name or NULL."""
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
-    ids = ends.unionByName(names.select("id")).distinct()
-    return ids.join(names, "id", "left")
-
-
 def hop_distances(spark: SparkSession, tables_dir: str, source: int = DEFAULT_SOURCE,
                   max_hops: int = 10) -> DataFrame:
     """Directed hop distance from ``source`` to every vertex, NULL beyond
     ``max_hops`` or when unreachable; names default to 'Nobody'."""
     edges = _edges(spark, tables_dir)
-    vertices = _vertices(edges, _names(spark, tables_dir)).checkpoint()
+    vertices = vertices_with_default(edges, _names(spark, tables_dir), UNNAMED).checkpoint()
     is_vertex = vertices.filter(F.col("id") == source).limit(1).count() > 0
     if not is_vertex:
         reached = spark.createDataFrame([], "id BIGINT, distance INT")
     else:
         reached = breadth_first(edges, source, max_hops).reached
     return (vertices.join(reached, "id", "left")
-            .select("id", F.coalesce("name", F.lit(UNNAMED)).alias("name"),
-                    F.col("distance").cast("int").alias("distance")))
+            .select("id", "name", F.col("distance").cast("int").alias("distance")))
 
 
 def degrees_of_separation(spark: SparkSession, tables_dir: str,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cinesift.functions.dates import release_date
 from cinesift.operators.ratings import current_ratings, most_active_user
 from cinesift.session import shared_folder
+from cinesift.sources.catalog import external_table, overwrite_directory
 from cinesift.sources.stores import (DocumentCollection, KeyedTable, fetch_cells,
                                      jdbc_read, jdbc_write, to_cells, wide_rows)
 from cinesift.tables import read_table
@@ -193,19 +194,13 @@ def old_items_export(spark: SparkSession, tables_dir: str, before: str = "1940-0
     catalogue = read_table(spark, tables_dir, "movies").select(
         "item_id", "title", "release_date", "video_release", "link")
     catalogue.write.mode("overwrite").options(**STAGING_OPTIONS).csv(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    options = ", ".join(f"'{k}' '{v}'" for k, v in STAGING_OPTIONS.items()
-                        if k != "nullValue" and k != "escape" and k != "quote")
-    spark.sql(f"""CREATE TABLE {table} ({CATALOGUE_SCHEMA}) USING csv
-        OPTIONS ({options}, 'quote' '"', 'escape' '"', 'nullValue' '\\\\N')
-        LOCATION '{staging}'""")
+    copy = external_table(spark, table, staging, CATALOGUE_SCHEMA, "csv", STAGING_OPTIONS)
     released = F.col("released")
-    old = (spark.table(table)
-           .select("item_id", "title", release_date(F.col("release_date")).alias("released"))
+    old = (copy.select("item_id", "title", release_date(F.col("release_date")).alias("released"))
            .filter(released < F.lit(before).cast("date"))
            .select("item_id", "title", released.alias("release_date"))
            .orderBy("release_date", "item_id"))
-    old.write.mode("overwrite").options(**EXPORT_OPTIONS).csv(export)
+    overwrite_directory(old, export)
     exported = (spark.read.schema("item_id BIGINT, title STRING, release_date DATE")
                 .options(**EXPORT_OPTIONS).csv(export))
     return exported.orderBy("release_date", "item_id")

@@ -76,3 +76,9 @@ def scan_titles(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
 def scan_labeled_points(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """(label, x) doubles from lines 'label,x'."""
     return scan_delimited(spark, path, ",", "label DOUBLE, x DOUBLE", on_error)
+
+
+def scan_multichar(spark: SparkSession, path: str, schema: StructType | str,
+                   sep: str = "::", on_error: str = "fail") -> DataFrame:
+    """Files whose fields are separated by a multi-character literal."""
+    return scan_delimited(spark, path, sep, schema, on_error)
