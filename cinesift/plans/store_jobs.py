@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cinesift.functions.dates import release_date
 from cinesift.operators.ratings import current_ratings, most_active_user
 from cinesift.session import shared_folder
-from cinesift.sources.catalog import external_table, overwrite_directory
+from cinesift.sources.catalog import external_table, publish_directory
+from cinesift.sources.files import commit_version, current_version, new_version
 from cinesift.sources.stores import (DocumentCollection, KeyedTable, fetch_cells,
                                      jdbc_read, jdbc_write, to_cells, wide_rows)
 from cinesift.tables import read_table
@@ -68,13 +69,14 @@ def users_per_occupation(spark: SparkSession, tables_dir: str,
     """Store profiles keyed by user_id in batches of ``batch`` rows, read back
     id and occupation only, and count members per occupation.
 
-    With ``jdbc_url`` the store is that database table (batched inserts);
-    otherwise it is a keyed table on shared storage written ``batch`` rows
-    per file.
+    With ``jdbc_url`` the store is that database table, which must exist
+    with user_id as its primary key (batched inserts; the job never drops
+    it); otherwise it is a keyed table on shared storage written ``batch``
+    rows per file.
     """
     profiles = _profiles(spark, tables_dir)
     if jdbc_url:
-        jdbc_write(profiles, jdbc_url, table, batch=batch, mode="overwrite")
+        jdbc_write(profiles, jdbc_url, table, batch=batch, mode="append")
         back = jdbc_read(spark, jdbc_url, table, ["user_id", "occupation"])
     else:
         store = KeyedTable(spark, _folder(spark, store_dir, "occupation-store"),
@@ -111,12 +113,17 @@ FROM (SELECT user_id, item_id, rating FROM (
 GROUP BY user_id"""
 
 
-def _build_wide(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
+def _build_wide(spark: SparkSession, tables_dir: str, table_dir: str,
+                name: str = "rating_wide_rows") -> DataFrame:
+    """Drop the wide table and declare it again over a freshly written version."""
     current = current_ratings(read_table(spark, tables_dir, "ratings"))
     wide = wide_rows(current, "user_id", F.col("item_id").cast("string"),
                      F.col("rating").cast("string"))
-    wide.write.mode("overwrite").parquet(table_dir)
-    return spark.read.parquet(table_dir)
+    version = new_version(table_dir)
+    wide.write.parquet(version)
+    commit_version(spark, table_dir, version)
+    return external_table(spark, name, current_version(spark, table_dir),
+                          "user_id BIGINT, cells MAP<STRING,STRING>", "parquet")
 
 
 def rating_wide_rows(spark: SparkSession, tables_dir: str,
@@ -163,8 +170,11 @@ def member_cells(spark: SparkSession, tables_dir: str, family: str = "userinfo",
     cells = to_cells(_profiles(spark, tables_dir), "user_id",
                      ["age", "gender", "occupation", "zip"], family)
     target = _folder(spark, table_dir, "member-cells")
-    cells.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    version = new_version(target)
+    cells.write.parquet(version)
+    commit_version(spark, target, version)
+    return spark.read.schema("row_key STRING, family STRING, qualifier STRING, value STRING") \
+        .parquet(current_version(spark, target))
 
 
 OLD_ITEMS_EXPORT_SQL = """SELECT item_id, title, CAST(try_strptime(release_date, '%d-%b-%Y') AS DATE)
@@ -186,21 +196,23 @@ EXPORT_OPTIONS = {"sep": "\x01", "nullValue": "\\N", "quote": "", "header": "fal
 def old_items_export(spark: SparkSession, tables_dir: str, before: str = "1940-01-01",
                      work_dir: str | None = None, table: str = "catalogue_copy") -> DataFrame:
     """Copy the catalogue to a cleared staging folder, declare an external
-    table over the copy, and overwrite the export folder with the films
+    table over the copy, and replace the export folder's content with the films
     released before ``before``, oldest first.  Returns the export read back.
     """
     base = _folder(spark, work_dir, "catalogue-export")
-    staging, export = os.path.join(base, "staging"), os.path.join(base, "export")
+    # A fresh staging folder per run is the cleared staging directory.
+    staging = new_version(os.path.join(base, "staging"))
+    export = os.path.join(base, "export")
     catalogue = read_table(spark, tables_dir, "movies").select(
         "item_id", "title", "release_date", "video_release", "link")
-    catalogue.write.mode("overwrite").options(**STAGING_OPTIONS).csv(staging)
+    catalogue.write.options(**STAGING_OPTIONS).csv(staging)
     copy = external_table(spark, table, staging, CATALOGUE_SCHEMA, "csv", STAGING_OPTIONS)
     released = F.col("released")
     old = (copy.select("item_id", "title", release_date(F.col("release_date")).alias("released"))
            .filter(released < F.lit(before).cast("date"))
            .select("item_id", "title", released.alias("release_date"))
            .orderBy("release_date", "item_id"))
-    overwrite_directory(old, export)
+    current = publish_directory(old, export)
     exported = (spark.read.schema("item_id BIGINT, title STRING, release_date DATE")
-                .options(**EXPORT_OPTIONS).csv(export))
+                .options(**EXPORT_OPTIONS).csv(current))
     return exported.orderBy("release_date", "item_id")

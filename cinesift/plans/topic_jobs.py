@@ -114,20 +114,16 @@ def topic_to_files(spark: SparkSession, tables_dir: str, topic: str = "audit_tra
     lines_dir, rejects_dir = os.path.join(work, "lines"), os.path.join(work, "rejects")
     stream = parquet_stream(spark, table_path(tables_dir, "topic_records"), RECORD_SCHEMA)
     records = stream.filter(F.col("topic") == topic).select(
-        "topic", "part_id", "log_offset", "msg_value",
-        envelope_payload(F.col("msg_value")).alias("payload"))
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        (batch.filter(F.col("payload").isNotNull()).select(F.col("payload").alias("value"))
-         .write.mode("overwrite").text(os.path.join(lines_dir, f"batch={batch_id}")))
-        (batch.filter(F.col("payload").isNull()).select("topic", "part_id", "log_offset")
-         .write.mode("overwrite").parquet(os.path.join(rejects_dir, f"batch={batch_id}")))
-        batch.unpersist()
-
-    (records.writeStream.foreachBatch(route)
-     .option("checkpointLocation", os.path.join(work, "checkpoint"))
-     .trigger(availableNow=True).start().awaitTermination())
+        "topic", "part_id", "log_offset", envelope_payload(F.col("msg_value")).alias("payload"))
+    # Two file sinks over the same records, each with its own checkpoint:
+    # payload lines to text files, everything else to the reject table.
+    lines = records.filter(F.col("payload").isNotNull()).select(F.col("payload").alias("value"))
+    rejects = records.filter(F.col("payload").isNull()).select("topic", "part_id", "log_offset")
+    for frame, fmt, out, ckpt in ((lines, "text", lines_dir, "lines-checkpoint"),
+                                  (rejects, "parquet", rejects_dir, "rejects-checkpoint")):
+        (frame.writeStream.format(fmt).option("path", out)
+         .option("checkpointLocation", os.path.join(work, ckpt))
+         .trigger(availableNow=True).start().awaitTermination())
     return _text_lines(spark, lines_dir)
 
 

@@ -16,19 +16,13 @@
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinesift.sources.files import path_exists, read_small_text, write_small_text
-
-_POINTER = "_CURRENT"
-
+from cinesift.sources.files import commit_version, current_version, new_version, path_exists
 
 class KeyedTable:
     """A versioned Parquet table with a primary key."""
@@ -40,15 +34,11 @@ class KeyedTable:
         self.key = list(key)
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
-    def _current_version(self) -> str | None:
-        text = read_small_text(self.spark, os.path.join(self.path, _POINTER))
-        return json.loads(text)["version"] if text else None
-
     def read(self) -> DataFrame:
-        version = self._current_version()
+        version = current_version(self.spark, self.path)
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, version))
+        return self.spark.read.schema(self.schema).parquet(version)
 
     def upsert(self, rows: DataFrame, order: Sequence[str] | None = None,
                rows_per_file: int | None = None) -> DataFrame:
@@ -76,13 +66,12 @@ class KeyedTable:
         best = F.max(F.struct(*rank_by, *[c for c in others if c not in rank_by]))
         merged = candidates.groupBy(*self.key).agg(best.alias("_best")).select(
             *self.key, *[F.col(f"_best.{c}").alias(c) for c in columns if c not in self.key])
-        version = f"v-{uuid.uuid4().hex[:16]}"
-        writer = merged.select(*columns).write.mode("overwrite")
+        version = new_version(self.path)
+        writer = merged.select(*columns).write
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(os.path.join(self.path, version))
-        write_small_text(self.spark, os.path.join(self.path, _POINTER),
-                          json.dumps({"version": version}))
+        writer.parquet(version)
+        commit_version(self.spark, self.path, version)
         return self.read()
 
 

@@ -75,7 +75,8 @@ def test_old_items_export_rerun(spark, sf001, duck001, scratch):
     assert first
     assert_same_list(first, expected)
     assert_same_list(rows_of(stores.old_items_export(spark, sf001, work_dir=scratch)), expected)
-    files = os.listdir(os.path.join(scratch, "export"))
-    text = "".join(open(os.path.join(scratch, "export", f), encoding="utf-8").read()
-                   for f in files if f.startswith("part-"))
+    from cinesift.sources.files import current_version
+    export = current_version(spark, os.path.join(scratch, "export"))
+    text = "".join(open(os.path.join(export, f), encoding="utf-8").read()
+                   for f in os.listdir(export) if f.startswith("part-"))
     assert "\x01" in text
