@@ -238,3 +238,27 @@ def approx_distinct_raters(spark: SparkSession, tables_dir: str,
     ratings = _ratings(spark, tables_dir)
     return ratings.groupBy("item_id").agg(
         F.approx_count_distinct("user_id", rsd=relative_error).cast("bigint").alias("raters_est"))
+
+
+OCCUPATION_RATING_PROFILE_SQL = f"""WITH {CURRENT_RATINGS_CTE}
+SELECT m.occupation, count(*) AS n_ratings, count(DISTINCT r.user_id) AS n_users,
+       avg(CAST(r.rating AS DOUBLE)) AS avg_rating
+FROM current_ratings r JOIN members m ON r.user_id = m.user_id
+GROUP BY m.occupation"""
+
+
+def occupation_rating_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings, raters and mean rating per member occupation.
+
+    Ratings are first reduced to one partial row per user (count and sum),
+    so the join to profiles moves one row per user, not per rating; a very
+    active user cannot skew it.
+    """
+    current = current_ratings(_ratings(spark, tables_dir))
+    per_user = current.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("total"))
+    members = read_table(spark, tables_dir, "members").select("user_id", "occupation")
+    joined = per_user.join(members, "user_id")
+    return joined.groupBy("occupation").agg(
+        F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"),
+        (F.sum("total") / F.sum("n")).alias("avg_rating"))

@@ -53,3 +53,47 @@ def customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (purchases.groupBy("customer_id")
             .agg(F.sum("amount").cast("decimal(22,2)").alias("total"))
             .orderBy("total", "customer_id"))
+
+
+STATION_EXTREMES_SQL = """SELECT station_id,
+  round(min(value) FILTER (WHERE element = 'TMIN') * 0.18 + 32, 2) AS min_temp_f,
+  min(obs_date) FILTER (WHERE element = 'TMIN' AND value = m.lo) AS min_date,
+  round(max(value) FILTER (WHERE element = 'TMAX') * 0.18 + 32, 2) AS max_temp_f,
+  min(obs_date) FILTER (WHERE element = 'TMAX' AND value = m.hi) AS max_date
+FROM observations JOIN (
+  SELECT station_id AS s, min(value) FILTER (WHERE element = 'TMIN') AS lo,
+         max(value) FILTER (WHERE element = 'TMAX') AS hi
+  FROM observations GROUP BY station_id) m ON station_id = m.s
+WHERE element IN ('TMIN', 'TMAX')
+GROUP BY station_id"""
+
+
+def station_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: the lowest TMIN and highest TMAX in Fahrenheit (two
+    decimals) with the first date each occurred.
+
+    One hash aggregate: value and yyyyMMdd date are packed into one BIGINT
+    (value * 10^8 + date), so ``min`` picks the lowest value and, on ties,
+    the earliest date; the highest value is the minimum of the negated one.
+    """
+    obs = (read_table(spark, tables_dir, "observations")
+           .select("station_id", "element", "value", "obs_date")
+           .filter(F.col("element").isin("TMIN", "TMAX")))
+    scale = F.lit(100_000_000)
+    day = F.col("obs_date").try_cast("bigint")
+    low = F.min(F.when(F.col("element") == "TMIN", F.col("value").cast("bigint") * scale + day))
+    high = F.min(F.when(F.col("element") == "TMAX", -F.col("value").cast("bigint") * scale + day))
+    agg = obs.groupBy("station_id").agg(low.alias("lo"), high.alias("hi"))
+
+    def value(packed):
+        return F.floor(packed / scale)
+
+    def date(packed):
+        return F.lpad(F.pmod(packed, scale).cast("string"), 8, "0")
+
+    return agg.select(
+        "station_id",
+        F.round(tenths_celsius_to_fahrenheit(value(F.col("lo"))), 2).alias("min_temp_f"),
+        F.when(F.col("lo").isNotNull(), date(F.col("lo"))).alias("min_date"),
+        F.round(tenths_celsius_to_fahrenheit(-value(F.col("hi"))), 2).alias("max_temp_f"),
+        F.when(F.col("hi").isNotNull(), date(F.col("hi"))).alias("max_date"))

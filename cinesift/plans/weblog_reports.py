@@ -69,3 +69,18 @@ WRAP_ENVELOPES_SQL = """SELECT json_object('schema', json_object('type', 'string
 def wrap_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each access line as a schema-and-payload JSON envelope."""
     return _log(spark, tables_dir).select(wrap_string(F.col("line")).alias("value"))
+
+
+STATUS_BY_HOUR_SQL = f"""WITH {PARSED_LOG_CTE},
+typed AS (SELECT CASE WHEN ok THEN try_strptime(g.time, '%d/%b/%Y:%H:%M:%S %z') END AS t,
+                 CASE WHEN ok THEN TRY_CAST(g.status AS INTEGER) END AS status FROM parsed)
+SELECT date_trunc('hour', t) AS hour, status, count(*) AS n
+FROM typed WHERE t IS NOT NULL AND status IS NOT NULL GROUP BY ALL"""
+
+
+def status_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per HTTP status per hour of the logged time (UTC)."""
+    parsed = parse_access_log(_log(spark, tables_dir), keep=())
+    return (parsed.filter(F.col("time").isNotNull() & F.col("status").isNotNull())
+            .groupBy(F.date_trunc("hour", "time").alias("hour"), "status")
+            .agg(F.count(F.lit(1)).alias("n")))

@@ -75,3 +75,15 @@ def test_approx_distinct_raters_within_bounds(spark, sf001, duck001):
             assert err <= 0.05
         close += err <= 0.05
     assert close >= 0.95 * len(exact)
+
+
+def test_added_reports_match_sql(spark, sf001, duck001):
+    from cinesift.plans.weblog_reports import STATUS_BY_HOUR_SQL, status_by_hour
+    duck001.execute("CREATE OR REPLACE VIEW members AS SELECT * FROM read_parquet("
+                    f"'{sf001}/members.parquet')")
+    for job, sql in ((small.station_extremes, small.STATION_EXTREMES_SQL),
+                     (rr.occupation_rating_profile, rr.OCCUPATION_RATING_PROFILE_SQL),
+                     (status_by_hour, STATUS_BY_HOUR_SQL)):
+        actual = rows_of(job(spark, sf001))
+        assert actual
+        assert_same_bag(actual, duck001.execute(sql).fetchall())
