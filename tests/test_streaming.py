@@ -121,3 +121,20 @@ def test_window_edges(spark, scratch):
     assert got[t0] == 2
     assert got[t0 + dt.timedelta(seconds=1)] == 2
     assert got[t0 + dt.timedelta(seconds=300)] == 1
+
+
+def test_spool_text_stream_stamps_lines(spark, scratch):
+    from cinesift.streaming.sources import spool_text_stream
+    spool = os.path.join(scratch, "spool")
+    os.makedirs(spool)
+    # Made-up log lines in two spool files.
+    for name, lines in (("a.log", ["one", "", "two"]), ("b.log", ["three"])):
+        with open(os.path.join(spool, name), "w", encoding="utf-8") as handle:
+            handle.write("\n".join(lines) + "\n")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    (spool_text_stream(spark, spool).writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", ckpt).trigger(availableNow=True).start().awaitTermination())
+    got = rows_of(spark.read.parquet(out).select("file", "line"))
+    assert sorted((os.path.basename(f), line) for f, line in got) == [
+        ("a.log", ""), ("a.log", "one"), ("a.log", "two"), ("b.log", "three")]
+    assert spark.read.parquet(out).filter("ingest_ts IS NULL").count() == 0
