@@ -186,3 +186,31 @@ def test_replay_with_gaps(spark, scratch):
           "ts TIMESTAMP")
     assert [r[2] for r in rows_of(topics.topic_replay(spark, scratch, topic="t"))] == [
         15, 17, 18, 20, 21]
+
+
+def test_wide_row_keeps_later_rating(spark, scratch):
+    from cinesift.plans import store_jobs as stores
+    tables = os.path.join(scratch, "t")
+    write(spark, tables, "ratings", [(1, 7, 2, 10), (1, 7, 5, 20), (1, 8, 3, 5)], RATINGS)
+    got = rows_of(stores.rating_wide_rows(spark, tables, table_dir=os.path.join(scratch, "w")))
+    assert got == [(1, {"7": "5", "8": "3"})]
+    cells = rows_of(stores.fetch_user_ratings(spark, tables, user_ids=[1, 1, 2],
+                                              table_dir=os.path.join(scratch, "w2")))
+    assert sorted(cells) == [(1, "7", "5"), (1, "8", "3")]
+
+
+def test_member_cells_skip_nulls(spark, scratch):
+    from cinesift.plans import store_jobs as stores
+    write(spark, scratch, "members", [(5, "n", None, "F", "writer", "00501", 3)], MEMBERS)
+    got = rows_of(stores.member_cells(spark, scratch, table_dir=os.path.join(scratch, "c")))
+    assert sorted(got) == [("5", "userinfo", "gender", "F"), ("5", "userinfo", "occupation", "writer"),
+                           ("5", "userinfo", "zip", "00501")]
+
+
+def test_popular_candidates_need_more_than_min_count(spark, scratch):
+    from cinesift.plans import model_reports as models
+    rows = [(u, 1, 1 + u % 5, 1) for u in range(100)] + [(u, 2, 1 + u % 4, 1) for u in range(101)]
+    write(spark, scratch, "ratings", rows, RATINGS)
+    movies_for(spark, scratch, [1, 2])
+    got = rows_of(models.als_recommend_popular(spark, scratch, user_id=3, min_count=100))
+    assert [(r[0], r[1]) for r in got] == [(1, 2)]
