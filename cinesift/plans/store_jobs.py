@@ -101,7 +101,7 @@ def ratings_keyed_upsert(spark: SparkSession, tables_dir: str,
                        ["user_id", "item_id"], RATING_SCHEMA)
     ratings = read_table(spark, tables_dir, "ratings").select("user_id", "item_id", "rating",
                                                               "rated_at")
-    return store.upsert(ratings, order=["rated_at", "rating"])
+    return store.upsert(ratings, order=["rated_at", "rating"], resolve=current_ratings)
 
 
 RATING_WIDE_ROWS_SQL = """SELECT user_id, map_from_entries(list(struct_pack(

@@ -16,7 +16,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,32 +40,40 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(version)
 
+    def _greatest_row(self, rows: DataFrame, rank_by: Sequence[str]) -> DataFrame:
+        """One row per key: the greatest under ``rank_by``, then the whole row."""
+        columns = [f.name for f in self.schema.fields]
+        rest = [c for c in columns if c not in self.key and c not in rank_by]
+        best = F.max(F.struct(*rank_by, *rest)).alias("_best")
+        return rows.groupBy(*self.key).agg(best).select(
+            *self.key, *[F.col(f"_best.{c}").alias(c) for c in columns if c not in self.key])
+
     def upsert(self, rows: DataFrame, order: Sequence[str] | None = None,
+               resolve: Callable[[DataFrame], DataFrame] | None = None,
                rows_per_file: int | None = None) -> DataFrame:
         """Merge ``rows`` in and return the table read back.
 
-        Without ``order`` an incoming row replaces the stored row of its key
-        (several incoming rows of one key keep the greatest).  With
-        ``order``, stored and incoming rows of a key compete and the greatest
-        under ``order`` (then the whole row) survives, which makes merging
-        the same rows again a no-op.  ``rows_per_file`` caps each written
-        file, as a batched writer would.
+        Without ``order`` an incoming row replaces the stored row of its key:
+        the stored table is only anti-joined with the incoming keys, never
+        aggregated (several incoming rows of one key keep the greatest).
+        With ``order``, stored and incoming rows of a key compete and the
+        greatest under ``order`` (then the whole row) survives, so merging the
+        same rows again changes nothing.  ``resolve`` replaces the generic
+        choice of one row per key, e.g. with a hash aggregate that knows the
+        columns.  ``rows_per_file`` caps each written file, as a batched
+        writer would.
         """
         columns = [f.name for f in self.schema.fields]
         incoming = rows.select(*columns)
         stored = self.read()
         if order is None:
-            kept = stored.join(incoming.select(*self.key).distinct(), self.key, "left_anti")
-            candidates = kept.withColumn("_src", F.lit(0)).unionByName(
-                incoming.withColumn("_src", F.lit(1)))
-            rank_by = ["_src"] + [c for c in columns if c not in self.key]
+            chosen = resolve(incoming) if resolve else self._greatest_row(
+                incoming, [c for c in columns if c not in self.key])
+            kept = stored.join(chosen.select(*self.key), self.key, "left_anti")
+            merged = kept.unionByName(chosen.select(*columns))
         else:
             candidates = stored.unionByName(incoming)
-            rank_by = list(order) + [c for c in columns if c not in self.key and c not in order]
-        others = [c for c in candidates.columns if c not in self.key]
-        best = F.max(F.struct(*rank_by, *[c for c in others if c not in rank_by]))
-        merged = candidates.groupBy(*self.key).agg(best.alias("_best")).select(
-            *self.key, *[F.col(f"_best.{c}").alias(c) for c in columns if c not in self.key])
+            merged = resolve(candidates) if resolve else self._greatest_row(candidates, order)
         version = new_version(self.path)
         writer = merged.select(*columns).write
         if rows_per_file:
