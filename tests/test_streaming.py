@@ -138,3 +138,31 @@ def test_spool_text_stream_stamps_lines(spark, scratch):
     assert sorted((os.path.basename(f), line) for f, line in got) == [
         ("a.log", ""), ("a.log", "one"), ("a.log", "two"), ("b.log", "three")]
     assert spark.read.parquet(out).filter("ingest_ts IS NULL").count() == 0
+
+
+def test_many_small_batches_match_batch_sql(spark, sf001, duck001, scratch):
+    """Four spool files taken one per micro-batch, commit groups of one batch."""
+    from cinesift.functions.weblog import with_url
+    from cinesift.streaming.sources import STAMPED_LINE_SCHEMA, parquet_stream
+    from cinesift.streaming.windows import SlidingWindowJob, rename_key
+    log = spark.read.parquet(f"{sf001}/access_log.parquet")
+    spool = os.path.join(scratch, "spool")
+    cuts = [dt.datetime(2026, 3, 2, 12), dt.datetime(2026, 3, 3, 0), dt.datetime(2026, 3, 3, 12)]
+    bounds = [None] + cuts + [None]
+    for i in range(4):
+        part = log
+        if bounds[i] is not None:
+            part = part.filter(F.col("ingest_ts") >= F.lit(bounds[i]))
+        if bounds[i + 1] is not None:
+            part = part.filter(F.col("ingest_ts") < F.lit(bounds[i + 1]))
+        part.coalesce(1).write.parquet(os.path.join(spool, f"part{i}"))
+    job = SlidingWindowJob(spark, os.path.join(scratch, "work"), key="url", ts="ingest_ts",
+                           size=3600, slide=600, delay="10 minutes",
+                           finalize=rename_key("url"))
+    job.GROUP = 1
+    stream = parquet_stream(spark, os.path.join(spool, "*"), STAMPED_LINE_SCHEMA,
+                            max_files_per_trigger=1)
+    job.run(with_url(stream)).awaitTermination()
+    assert len(job.commits()) >= 4
+    got = rows_of(job.result(with_url(log)))
+    assert_same_bag(got, naive(duck001.execute(sliding_sql(3600, 600, URLS)).fetchall()))
