@@ -24,9 +24,6 @@ from cinesift.streaming.sources import (RECORD_SCHEMA, STAMPED_LINE_SCHEMA,
                                         parquet_stream)
 from cinesift.tables import read_table, table_path
 
-ARCHIVE_TOPICS = ("greetings", "sensor_feed", "audit_trail")
-
-
 def _work(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
     return work_dir or shared_folder(spark, purpose)
 
@@ -69,9 +66,9 @@ FROM topic_records"""
 
 
 def topic_subscribe(spark: SparkSession, tables_dir: str,
-                    topics: Sequence[str] = ARCHIVE_TOPICS, start: str = "earliest",
+                    topics: Sequence[str] | None = None, start: str = "earliest",
                     work_dir: str | None = None) -> DataFrame:
-    """Subscribe to ``topics`` of the record archive and write every record
+    """Subscribe to ``topics`` (all when None) of the record archive and write every record
     through a checkpointed stream; the checkpoint takes the place of
     consumer-group offsets.  With ``start='latest'`` only records that
     arrive after the first run began are taken."""
@@ -88,7 +85,9 @@ def topic_subscribe(spark: SparkSession, tables_dir: str,
                                > F.lit(began.replace(tzinfo=None)))
     elif start != "earliest":
         raise ValueError("start must be 'earliest' or 'latest'")
-    chosen = stream.filter(F.col("topic").isin(list(topics))).select(
+    if topics is not None:
+        stream = stream.filter(F.col("topic").isin(list(topics)))
+    chosen = stream.select(
         "topic", "part_id", "log_offset", "msg_key", "msg_value", "ts")
     out = os.path.join(work, "records")
     (chosen.writeStream.format("parquet").option("path", out)
