@@ -62,3 +62,16 @@ def test_views_and_sorted_save(spark, scratch):
     save_sorted(df, ["id"], out)
     lines = [r[0] for r in spark.read.text(out).collect()]
     assert sorted(lines) == ["1,a", "2,b"]
+
+
+def test_command_line_requires_job_arguments(capsys):
+    from cinesift.__main__ import _jobs, main
+    assert main(["similar_items", "/nonexistent"]) == 2
+    assert "nothing was computed" in capsys.readouterr().err
+    assert {"worst_rated_trusted", "trending_urls", "topic_subscribe"} <= set(_jobs())
+
+
+def test_command_line_runs_a_report(spark, sf001, capsys):
+    from cinesift.__main__ import main
+    assert main(["worst_rated_trusted", sf001, "--param", "k=3"]) == 0
+    assert "avg_rating" in capsys.readouterr().out
