@@ -12,12 +12,18 @@ Only the summaries are shuffled, never one row per distinct key.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-partition fold runs in Python workers; ship its code with the
+# task so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_SCHEMA = "is_total BOOLEAN, key STRING, n BIGINT"
 
 
