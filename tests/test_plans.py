@@ -51,3 +51,15 @@ def test_projection_is_pruned(spark, sf001):
 def test_log_parse_stays_in_jvm(spark, sf001):
     assert_clean(plan_text(weblog.access_log_table(spark, sf001)))
     assert_clean(plan_text(weblog.request_urls(spark, sf001)))
+
+
+def test_log_regex_runs_once_under_filters(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cinesift.functions.weblog import with_url
+    text = plan_text(weblog.status_by_hour(spark, sf001))
+    assert text.count("regexp_replace(") == 1 and text.count("RLIKE") == 1
+    log = spark.read.parquet(f"{sf001}/access_log.parquet")
+    filtered = with_url(log).filter(F.col("url").isNotNull())
+    text = plan_text(filtered)
+    assert text.count("regexp_replace(") == 1 and text.count("RLIKE") == 1
