@@ -1,4 +1,5 @@
-"""Date and time expressions.  The session time zone is UTC."""
+"""Date and time expressions.  Results are in UTC whatever the session time
+zone is."""
 
 from __future__ import annotations
 
@@ -20,7 +21,20 @@ def epoch_seconds_of_date(date: Column) -> Column:
 
 
 def time_bucket(ts: Column, minutes: int = 10) -> tuple[Column, Column]:
-    """(day 'yy-MM-dd', hhmm 'HHmm') of ``ts`` rounded down to ``minutes``."""
+    """(day 'yy-MM-dd', hhmm 'HHmm') in UTC of ``ts`` rounded down to ``minutes``.
+
+    Computed from epoch seconds, so the session time zone does not matter.
+    """
     step = minutes * 60
-    start = F.timestamp_seconds(F.floor(F.unix_seconds(ts) / step) * step)
-    return F.date_format(start, "yy-MM-dd"), F.date_format(start, "HHmm")
+    start = F.floor(F.unix_seconds(ts) / step) * step
+    day = F.date_format(F.date_from_unix_date(F.floor(start / 86400).cast("int")), "yy-MM-dd")
+    of_day = F.pmod(start, F.lit(86400))
+    hhmm = F.format_string("%02d%02d", F.floor(of_day / 3600).cast("int"),
+                           F.floor(F.pmod(of_day, F.lit(3600)) / 60).cast("int"))
+    return day, hhmm
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour holding ``ts``, independent of the session
+    time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinesift.functions.dates import utc_hour
 from cinesift.functions.envelopes import wrap_string
 from cinesift.functions.weblog import parse_access_log, with_url
 from cinesift.operators.heavy_hitters import frequent_items
@@ -82,5 +83,5 @@ def status_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per HTTP status per hour of the logged time (UTC)."""
     parsed = parse_access_log(_log(spark, tables_dir), keep=())
     return (parsed.filter(F.col("time").isNotNull() & F.col("status").isNotNull())
-            .groupBy(F.date_trunc("hour", "time").alias("hour"), "status")
+            .groupBy(utc_hour(F.col("time")).alias("hour"), "status")
             .agg(F.count(F.lit(1)).alias("n")))

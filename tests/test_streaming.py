@@ -166,3 +166,18 @@ def test_many_small_batches_match_batch_sql(spark, sf001, duck001, scratch):
     assert len(job.commits()) >= 4
     got = rows_of(job.result(with_url(log)))
     assert_same_bag(got, naive(duck001.execute(sliding_sql(3600, 600, URLS)).fetchall()))
+
+
+def test_time_bucket_ignores_session_zone(spark):
+    from cinesift.functions.dates import time_bucket, utc_hour
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(1772445599,)], "s BIGINT").select(
+            F.timestamp_seconds("s").alias("ts"))
+        day, hhmm = time_bucket(F.col("ts"))
+        hour = df.select(F.unix_seconds(utc_hour(F.col("ts")))).first()[0]
+        assert rows_of(df.select(day, hhmm)) == [("26-03-02", "0950")]
+        assert hour == 1772445599 // 3600 * 3600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
