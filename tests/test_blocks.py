@@ -75,3 +75,11 @@ def test_command_line_runs_a_report(spark, sf001, capsys):
     from cinesift.__main__ import main
     assert main(["worst_rated_trusted", sf001, "--param", "k=3"]) == 0
     assert "avg_rating" in capsys.readouterr().out
+
+
+def test_hashtags_keep_case_punctuation_and_bare_marks(spark):
+    from cinesift.functions.text import hashtags
+    # Made-up post text.
+    df = spark.createDataFrame([("#A #a, a#b #",), (None,), ("line\n#x  #y",)], "t STRING")
+    got = [r[0] for r in df.select(F.explode(hashtags(F.col("t")))).collect()]
+    assert sorted(got) == sorted(["#A", "#a,", "#", "#y"])

@@ -181,3 +181,17 @@ def test_time_bucket_ignores_session_zone(spark):
         assert hour == 1772445599 // 3600 * 3600
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_spool_ingest_resumes_with_new_files(spark, sf001, duck001, scratch):
+    tables = os.path.join(scratch, "tables")
+    target = os.path.join(tables, "access_log.parquet")
+    log = spark.read.parquet(f"{sf001}/access_log.parquet")
+    cut = dt.datetime(2026, 3, 3, 0, 0, 0)
+    log.filter(F.col("ingest_ts") < F.lit(cut)).coalesce(1).write.parquet(target)
+    work = os.path.join(scratch, "work")
+    first = jobs.spool_ingest(spark, tables, work_dir=work).count()
+    log.filter(F.col("ingest_ts") >= F.lit(cut)).coalesce(1).write.mode("append").parquet(target)
+    got = rows_of(jobs.spool_ingest(spark, tables, work_dir=work))
+    assert 0 < first < len(got)
+    assert_same_bag(got, duck001.execute(jobs.SPOOL_INGEST_SQL).fetchall())
