@@ -3,9 +3,9 @@
 * ``KeyedTable`` - a table with a primary key on shared storage.  A merge
   rewrites the table into a new version folder from the old version plus
   the incoming rows, keeping one row per key (the incoming row, or the
-  greatest under an order), and then moves a small pointer file.  Readers
-  always see a whole version, a rerun of the same merge gives the same
-  content, and a plan never overwrites the folder it reads.
+  greatest under an order), and then adds a commit record naming it.
+  Readers always see a whole version, a rerun of the same merge gives the
+  same content, and nothing is overwritten or deleted.
 * ``DocumentCollection`` - append-only JSON documents read back with a
   declared schema; appending twice stores every document twice.
 * ``jdbc_write`` / ``jdbc_read`` - batched writes to, and column-pruned
