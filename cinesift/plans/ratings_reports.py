@@ -262,3 +262,20 @@ def occupation_rating_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     return joined.groupBy("occupation").agg(
         F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"),
         (F.sum("total") / F.sum("n")).alias("avg_rating"))
+
+
+RATING_TREND_BY_MONTH_SQL = f"""WITH {CURRENT_RATINGS_CTE}
+SELECT item_id,
+       CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(rated_at / 86400) AS INTEGER))
+            AS DATE) AS month,
+       count(*) AS n, avg(CAST(rating AS DOUBLE)) AS avg_rating
+FROM current_ratings GROUP BY ALL"""
+
+
+def rating_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings and their mean per film and UTC calendar month of
+    ``rated_at``, to see films rise and fall."""
+    current = current_ratings(_ratings(spark, tables_dir))
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    return current.groupBy("item_id", F.trunc(day, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("rating").cast("double")).alias("avg_rating"))
