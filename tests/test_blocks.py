@@ -83,3 +83,12 @@ def test_hashtags_keep_case_punctuation_and_bare_marks(spark):
     df = spark.createDataFrame([("#A #a, a#b #",), (None,), ("line\n#x  #y",)], "t STRING")
     got = [r[0] for r in df.select(F.explode(hashtags(F.col("t")))).collect()]
     assert sorted(got) == sorted(["#A", "#a,", "#", "#y"])
+
+
+def test_search_without_broadcast_matches(spark, sf001):
+    from cinesift.operators.graph import breadth_first
+    from cinesift.sources.graph_text import adjacency_edges
+    edges = adjacency_edges(spark.read.parquet(f"{sf001}/graph_lines.parquet"))
+    wide = dict(rows_of(breadth_first(edges, 1, 10).reached))
+    shuffled = dict(rows_of(breadth_first(edges, 1, 10, broadcast_rows=0).reached))
+    assert wide == shuffled and len(wide) > 100
