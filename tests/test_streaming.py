@@ -195,3 +195,42 @@ def test_spool_ingest_resumes_with_new_files(spark, sf001, duck001, scratch):
     got = rows_of(jobs.spool_ingest(spark, tables, work_dir=work))
     assert 0 < first < len(got)
     assert_same_bag(got, duck001.execute(jobs.SPOOL_INGEST_SQL).fetchall())
+
+
+def test_long_running_trends_over_raw_spool(spark, scratch):
+    import time
+
+    from cinesift.streaming.jobs import start_url_trends
+    from cinesift.streaming.windows import PANE_SCHEMA
+    spool = os.path.join(scratch, "spool")
+    os.makedirs(spool)
+    # Made-up access lines in spool files arriving a moment apart.
+    line = '10.0.0.1 - - [02/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 5 "-" "t"'
+
+    def drop(name, lines):
+        with open(os.path.join(spool, name), "w", encoding="utf-8") as handle:
+            handle.write("\n".join(lines) + "\n")
+
+    drop("one.log", [line, line, "broken"])
+    job, query = start_url_trends(spark, spool, os.path.join(scratch, "work"), size=60,
+                                  slide=10, delay="0 seconds", every="200 milliseconds")
+
+    def final_pane_rows():
+        paths = [job._panes_path(c.batch, c.attempt) for c in job.commits().values()]
+        if not paths:
+            return 0
+        return spark.read.schema(PANE_SCHEMA).parquet(*paths).agg(F.sum("c")).first()[0] or 0
+
+    try:
+        query.processAllAvailable()
+        time.sleep(1.5)
+        drop("two.log", [line.replace("/a", "/b")])
+        deadline = time.time() + 30
+        while final_pane_rows() < 2 and time.time() < deadline:
+            query.processAllAvailable()
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    # The later file moves the watermark past the first pane, which is then
+    # final: its two parsed lines are stored, the broken line has no URL.
+    assert final_pane_rows() == 2
