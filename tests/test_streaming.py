@@ -8,30 +8,18 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cinesift.plans.weblog_reports import PARSED_LOG_CTE
 from cinesift.streaming import jobs
 from tests.helpers import assert_same_bag, rows_of
 
-URLS = f"""WITH {PARSED_LOG_CTE},
-u AS (SELECT ingest_ts AS ts, CASE WHEN ok THEN regexp_extract_all(g.request, '\\S+')[2] END AS url
-      FROM parsed)"""
+def sliding_sql(size: int, slide: int, source: str) -> str:
+    return jobs.sliding_counts_sql(source, size, slide)
 
 
-def sliding_sql(size: int, slide: int, source: str) -> str:
-    return f"""{source},
-panes AS (SELECT url, CAST(floor(epoch(ts) / {slide}) * {slide} AS BIGINT) AS p, count(*) AS c
-          FROM u WHERE url IS NOT NULL AND ts IS NOT NULL GROUP BY ALL),
-spread AS (SELECT url, c, unnest(range(p - {size - slide}, p + 1, {slide})) AS s FROM panes)
-SELECT make_timestamp(s * 1000000) AS window_start, make_timestamp((s + {size}) * 1000000)
-  AS window_end, url, sum(c) AS n
-FROM spread GROUP BY ALL"""
+def ranked_sql(size: int, slide: int, source: str, k: int = 10, key_name: str = "url") -> str:
+    return jobs.ranked_windows_sql(source, size, slide, k, key_name)
 
 
-def ranked_sql(size: int, slide: int, source: str, k: int = 10) -> str:
-    return f"""WITH counts AS ({sliding_sql(size, slide, source)})
-SELECT window_end, CAST(rank AS INTEGER), url, n FROM (
-  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY n DESC, url) AS rank
-  FROM counts) r WHERE rank <= {k}"""
+URLS = jobs.URLS_BY_ARRIVAL_CTE
 
 
 def naive(rows):
@@ -79,18 +67,14 @@ def test_trending_urls_matches_batch(spark, sf001, duck001, scratch):
 
 
 def test_trending_hashtags_matches_batch(spark, sf001, duck001, scratch):
-    tags = """WITH u AS (SELECT received_at AS ts, tag AS url FROM (
-        SELECT received_at, unnest(string_split(text, ' ')) AS tag FROM posts) t
-        WHERE starts_with(tag, '#'))"""
     got = rows_of(jobs.trending_hashtags(spark, sf001, size=3600, slide=600, work_dir=scratch))
-    assert_same_bag(got, naive(duck001.execute(ranked_sql(3600, 600, tags)).fetchall()))
+    expected = duck001.execute(
+        ranked_sql(3600, 600, jobs.TAGS_BY_ARRIVAL_CTE, key_name="tag")).fetchall()
+    assert_same_bag(got, naive(expected))
 
 
 def test_url_counts_by_log_time(spark, sf001, duck001, scratch):
-    logged = f"""WITH {PARSED_LOG_CTE},
-    u AS (SELECT try_strptime(g.time, '%d/%b/%Y:%H:%M:%S %z') AS ts,
-                 CASE WHEN ok THEN regexp_extract_all(g.request, '\\S+')[2] END AS url
-          FROM parsed)"""
+    logged = jobs.URLS_BY_LOG_TIME_CTE
     got = rows_of(jobs.url_counts_by_log_time(spark, sf001, size=3600, slide=600,
                                               work_dir=scratch))
     assert_same_bag(got, naive(duck001.execute(sliding_sql(3600, 600, logged)).fetchall()))
