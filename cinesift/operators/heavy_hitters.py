@@ -65,9 +65,9 @@ def frequent_items(df: DataFrame, column: str, phi: float,
     summaries = (df.select(F.col(column).cast("string").alias("key"))
                  .mapInPandas(_summaries(capacity), SUMMARY_SCHEMA))
     merged = summaries.groupBy("is_total", "key").agg(F.sum("n").alias("n"))
-    total = merged.filter("is_total").select(F.col("n").alias("total"), F.lit(1).alias("_one"))
-    candidates = merged.filter(~F.col("is_total")).withColumn("_one", F.lit(1))
-    # The total is a single row, so broadcasting it is safe at any scale.
-    joined = candidates.join(F.broadcast(total), "_one")
-    return (joined.filter(F.col("n") >= F.lit(phi - error) * F.col("total"))
+    # The merged summaries are small; checkpointing them runs the Python fold
+    # once and lets the row total come back as a single number.
+    merged = merged.checkpoint()
+    total = merged.filter("is_total").agg(F.sum("n")).first()[0] or 0
+    return (merged.filter(~F.col("is_total") & (F.col("n") >= F.lit((phi - error) * total)))
             .select(F.col("key"), F.col("n").alias("n_est")))
