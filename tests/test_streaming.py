@@ -147,7 +147,11 @@ def test_many_small_batches_match_batch_sql(spark, sf001, duck001, scratch):
     stream = parquet_stream(spark, os.path.join(spool, "*"), STAMPED_LINE_SCHEMA,
                             max_files_per_trigger=1)
     job.run(with_url(stream)).awaitTermination()
-    assert len(job.commits()) >= 4
+    commits = job.commits()
+    assert len(commits) >= 4
+    # Windows are emitted by the stream as they become final, not only by
+    # the drain at the end.
+    assert sum(c.windows for c in commits.values()) >= 2
     got = rows_of(job.result(with_url(log)))
     assert_same_bag(got, naive(duck001.execute(sliding_sql(3600, 600, URLS)).fetchall()))
 
@@ -197,7 +201,7 @@ def test_long_running_trends_over_raw_spool(spark, scratch):
 
     drop("one.log", [line, line, "broken"])
     job, query = start_url_trends(spark, spool, os.path.join(scratch, "work"), size=60,
-                                  slide=10, delay="0 seconds", every="200 milliseconds")
+                                  slide=1, delay="0 seconds", every="200 milliseconds")
 
     def final_pane_rows():
         paths = [job._panes_path(c.batch, c.attempt) for c in job.commits().values()]
@@ -207,14 +211,17 @@ def test_long_running_trends_over_raw_spool(spark, scratch):
 
     try:
         query.processAllAvailable()
-        time.sleep(1.5)
-        drop("two.log", [line.replace("/a", "/b")])
+        for name in ("two.log", "three.log"):
+            time.sleep(1.5)
+            drop(name, [line.replace("/a", "/b")])
+            query.processAllAvailable()
         deadline = time.time() + 30
         while final_pane_rows() < 2 and time.time() < deadline:
             query.processAllAvailable()
             time.sleep(0.5)
     finally:
         query.stop()
-    # The later file moves the watermark past the first pane, which is then
-    # final: its two parsed lines are stored, the broken line has no URL.
-    assert final_pane_rows() == 2
+    # A file 1.5 s later moves the watermark past the first one-second pane,
+    # which is then final: its two parsed lines are stored, the broken line
+    # has no URL.
+    assert final_pane_rows() >= 2
