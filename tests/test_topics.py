@@ -73,3 +73,36 @@ def test_envelope_round_trip_and_rejects(spark):
     lines = spark.createDataFrame([("",), ("ü \t x",), ('q"uote',)], "line STRING")
     back = lines.select(envelope_payload(wrap_string(F.col("line")))).collect()
     assert sorted(r[0] for r in back) == sorted(["", "ü \t x", 'q"uote'])
+
+
+def test_kafka_shaped_rows_decode_and_encode(spark, scratch):
+    """The Kafka path's column mapping, on frames shaped like Kafka's own."""
+    import datetime as dt
+
+    from cinesift.sources.topics import TopicLog
+    log = TopicLog(spark, bootstrap_servers="broker:9092")
+    # Made-up records in the Kafka source layout.
+    raw = spark.createDataFrame(
+        [(b"k1", "v1".encode(), "t", 0, 5, dt.datetime(2026, 3, 2, 10, 0, 0)),
+         (None, "ü".encode(), "t", 1, 7, dt.datetime(2026, 3, 2, 10, 0, 1))],
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+        "timestamp TIMESTAMP")
+    got = sorted(rows_of(TopicLog._decode_kafka(raw)), key=lambda r: r[2])
+    assert [(r[0], r[1], r[2], r[3], r[4]) for r in got] == [
+        ("t", 0, 5, "k1", "v1"), ("t", 1, 7, None, "ü")]
+    out = log._kafka_rows(spark.createDataFrame([("a", 1)], "v STRING, k INT"), "dest",
+                          F.col("v"), F.col("k"))
+    assert rows_of(out.select("topic", "key", "value")) == [("dest", "1", "a")]
+
+
+def test_topic_subscribe_resumes_with_new_files(spark, sf001, duck001, scratch):
+    tables = os.path.join(scratch, "tables")
+    target = os.path.join(tables, "topic_records.parquet")
+    archive = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    archive.filter("topic = 'greetings'").coalesce(1).write.parquet(target)
+    work = os.path.join(scratch, "work")
+    first = topics.topic_subscribe(spark, tables, work_dir=work).count()
+    archive.filter("topic <> 'greetings'").coalesce(1).write.mode("append").parquet(target)
+    got = rows_of(topics.topic_subscribe(spark, tables, work_dir=work))
+    assert 0 < first < len(got)
+    assert_same_bag(got, duck001.execute(topics.TOPIC_SUBSCRIBE_SQL).fetchall())
