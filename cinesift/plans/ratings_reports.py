@@ -279,3 +279,22 @@ def rating_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
     return current.groupBy("item_id", F.trunc(day, "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("rating").cast("double")).alias("avg_rating"))
+
+
+RATINGS_BY_GENDER_SQL = f"""WITH {CURRENT_RATINGS_CTE}
+SELECT r.item_id, m.gender, count(*) AS n, avg(CAST(r.rating AS DOUBLE)) AS avg_rating
+FROM current_ratings r JOIN members m ON r.user_id = m.user_id
+GROUP BY ALL"""
+
+
+def ratings_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings and their mean per film and member gender.
+
+    Each current rating is joined to its member's profile on user_id; the
+    sums are then partial aggregates per (film, gender), so a popular film
+    sends one row per task and gender to the final aggregate.
+    """
+    current = current_ratings(_ratings(spark, tables_dir))
+    members = read_table(spark, tables_dir, "members").select("user_id", "gender")
+    return current.join(members, "user_id").groupBy("item_id", "gender").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("rating").cast("double")).alias("avg_rating"))
