@@ -97,3 +97,25 @@ def station_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("lo").isNotNull(), date(F.col("lo"))).alias("min_date"),
         F.round(tenths_celsius_to_fahrenheit(-value(F.col("hi"))), 2).alias("max_temp_f"),
         F.when(F.col("hi").isNotNull(), date(F.col("hi"))).alias("max_date"))
+
+
+STATION_PRECIPITATION_SQL = """SELECT station_id, substr(obs_date, 1, 6) AS month,
+  sum(value) AS total_tenths_mm, max(value) AS max_daily_tenths_mm, count(*) AS days
+FROM (SELECT DISTINCT station_id, obs_date, value FROM observations WHERE element = 'PRCP') d
+GROUP BY ALL"""
+
+
+def station_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and largest daily precipitation (tenths of mm) per station and
+    month (yyyyMM), with the number of days reported.
+
+    A station-date has one reading, but the table holds exact repeats; each
+    day is counted once by taking one value per station and date first.
+    """
+    obs = (read_table(spark, tables_dir, "observations")
+           .select("station_id", "obs_date", "element", "value")
+           .filter(F.col("element") == "PRCP"))
+    daily = obs.groupBy("station_id", "obs_date").agg(F.max("value").alias("value"))
+    return daily.groupBy("station_id", F.substring("obs_date", 1, 6).alias("month")).agg(
+        F.sum("value").alias("total_tenths_mm"), F.max("value").alias("max_daily_tenths_mm"),
+        F.count(F.lit(1)).alias("days"))

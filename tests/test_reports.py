@@ -85,7 +85,8 @@ def test_added_reports_match_sql(spark, sf001, duck001):
                      (rr.occupation_rating_profile, rr.OCCUPATION_RATING_PROFILE_SQL),
                      (status_by_hour, STATUS_BY_HOUR_SQL),
                      (rr.rating_trend_by_month, rr.RATING_TREND_BY_MONTH_SQL),
-                     (rr.ratings_by_gender, rr.RATINGS_BY_GENDER_SQL)):
+                     (rr.ratings_by_gender, rr.RATINGS_BY_GENDER_SQL),
+                     (small.station_precipitation, small.STATION_PRECIPITATION_SQL)):
         actual = rows_of(job(spark, sf001))
         assert actual
         assert_same_bag(actual, duck001.execute(sql).fetchall())
