@@ -126,6 +126,16 @@ def _holds(passage: list[bytes], part: tuple[bytes, ...]) -> bool:
     return any(tuple(passage[i:i + len(part)]) == part for i in range(len(passage) - len(part) + 1))
 
 
+def _indexes(items: DataFrame, item_id_col: str, question_col: str, answer_col: str | None, items_per_index: int) -> Iterator[ItemIndex]:
+    """Indexes of at most about ``items_per_index`` items each, one after the other."""
+    asked = items.select(F.col(item_id_col).alias("i"), F.col(question_col).alias("q"),
+                         (F.col(answer_col) if answer_col else F.lit(None).cast("string")).alias("a"))
+    parts = max(1, math.ceil(asked.count() / items_per_index))
+    for part in range(parts):
+        block = asked.where(F.pmod(F.xxhash64("q", "i"), F.lit(parts)) == part).collect()
+        yield build_index([tuple(r) for r in sorted(block, key=str)])
+
+
 def contaminated(documents: DataFrame, items: DataFrame, least: float = 0.6, overlap: float = 0.5,
                  id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
                  question_col: str = "text", answer_col: str | None = None, items_per_index: int = 2_000) -> DataFrame:
@@ -134,36 +144,41 @@ def contaminated(documents: DataFrame, items: DataFrame, least: float = 0.6, ove
     Columns: ``id_col``, ``item_id_col``, score (share of the item's BM25 weight that one passage
     holds), question_overlap and answer_overlap (shares of five-word runs) and first_word (where the passage begins).
     Documents and items without words match nothing.  Repeated documents give repeated rows,
-    repeated items too.  Every index holds at most
-    ``items_per_index`` items; larger item tables take several passes.
+    repeated items too.  Larger item tables take several indexes and passes.
     """
-    asked = items.select(F.col(item_id_col).alias("i"), F.col(question_col).alias("q"),
-                         (F.col(answer_col) if answer_col else F.lit(None).cast("string")).alias("a"))
-    parts = max(1, math.ceil(asked.count() / items_per_index * (1.2 if asked.count() > items_per_index else 1)))
     rows = documents.select(F.col(id_col), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    schema = StructType([rows.schema[0], StructField(item_id_col, asked.schema[0].dataType), StructField("score", DoubleType()),
+    schema = StructType([rows.schema[0], StructField(item_id_col, items.schema[item_id_col].dataType), StructField("score", DoubleType()),
                          StructField("question_overlap", DoubleType()), StructField("answer_overlap", DoubleType()),
                          StructField("first_word", LongType())])
-    types = [pa.from_numpy_dtype(np.float64)] * 3 + [pa.int64()]
     found = None
-    for part in range(parts):
-        block = asked.where(F.pmod(F.xxhash64("q", "i"), F.lit(parts)) == part).collect()
-        index = build_index([tuple(r) for r in sorted(block, key=str)])
-
+    for index in _indexes(items, item_id_col, question_col, answer_col, items_per_index):
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, 1):
                 hits = [(k, *m) for k, text in enumerate(batch.column(1).to_pylist()) for m in matches(text, index, least, overlap)]
                 if hits:
                     where, *columns = zip(*hits)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(where, pa.int64())), pa.array(columns[0]),
-                         *map(pa.array, columns[1:], types)], names=schema.names)
+                        [batch.column(0).take(pa.array(where, pa.int64())), *map(pa.array, columns)], names=schema.names)
 
         one = rows.mapInArrow(search, schema)
         found = one if found is None else found.unionAll(one)
     return found
 
 
+def without_leaks(documents: DataFrame, items: DataFrame, least: float = 0.6, overlap: float = 0.5, text_col: str = "text",
+                  item_id_col: str = "item_id", question_col: str = "text", answer_col: str | None = None,
+                  items_per_index: int = 2_000) -> DataFrame:
+    """The rows of ``documents``, with all columns, that hold no test item."""
+    at = documents.columns.index(text_col)
+    for index in _indexes(items, item_id_col, question_col, answer_col, items_per_index):
+        def clean(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, at):
+                yield batch.filter(pa.array([not t or not matches(t, index, least, overlap) for t in batch.column(at).to_pylist()], pa.bool_()))
+
+        documents = documents.mapInArrow(clean, documents.schema)
+    return documents
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item of ``benchmark`` that a document of ``documents`` holds."""
     return contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
