@@ -1,6 +1,6 @@
 """Removes every passage of 200 bytes or more that occurs elsewhere too.
 
-Equal passages have the same smallest hash among their 16-byte runs.  So the
+Equal passages have the same smallest hash among their 40-byte runs.  So the
 starts of all 200-byte windows are dealt by that hash: consecutive windows with
 the same one form a segment, and windows can only be equal if their segments'
 hashes are.  Most segments are alone with their hash.  Of the others, equal
@@ -27,7 +27,7 @@ from cinesift.llm.components import stored
 from cinesift.llm.texts import slices
 from cinesift.tables import read_table
 
-GRAM = 16
+GRAM = 40  # long enough that unrelated texts rarely share one
 SEGMENT = "hash long, same long, id {id}, version int, start int, windows int, twice boolean"
 
 
@@ -44,9 +44,10 @@ def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     if total < length:
         return (np.zeros(0, np.int64),) * 5
     words = _words(b"".join(texts) + bytes(GRAM))
-    grams = (words[:total] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:total + 8] * np.uint64(0xC2B2AE3D27D4EB4F))
-    grams = (grams ^ grams >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    grams ^= grams >> np.uint64(32)
+    grams = np.zeros(total, np.uint64)
+    for back in range(0, GRAM, 8):
+        grams = (grams ^ words[back:total + back]) * np.uint64(0x9E3779B97F4A7C15)
+        grams ^= grams >> np.uint64(32)
     least, width = grams, 1
     while width < span:
         step = min(width, span - width)
