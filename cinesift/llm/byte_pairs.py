@@ -19,7 +19,7 @@ from cinesift.tables import read_table
 
 # How the published rank files split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_UNITS = 300_000
+REMEMBERED_UNITS = 700_000
 LONG_WORD = 100
 
 
