@@ -226,18 +226,16 @@ def rating_bags_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
         s["rated_at"].alias("rated_at"))).alias("bag"))
 
 
-def approx_distinct_raters(spark: SparkSession, tables_dir: str,
-                           relative_error: float = 0.02) -> DataFrame:
-    """Estimated distinct users per film (HyperLogLog++ sketch).
+def approx_distinct_raters(spark: SparkSession, tables_dir: str, register_bits: int = 12) -> DataFrame:
+    """Estimated distinct users per film (HyperLogLog sketch).
 
     Sketches merge map-side, so a film's raters are never gathered in one
-    place.  A relative standard error of 2 % keeps 2.5 standard errors
-    inside 5 % with 4096 registers per sketch; films with few raters fall
-    in the linear-counting range and come out exact or nearly so.
+    place.  Sketches of 4096 registers list few raters one by one, so small
+    films are exact, and are off by about 1.6 % for large ones.
     """
     ratings = _ratings(spark, tables_dir)
     return ratings.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd=relative_error).cast("bigint").alias("raters_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(register_bits))).alias("raters_est"))
 
 
 OCCUPATION_RATING_PROFILE_SQL = f"""WITH {CURRENT_RATINGS_CTE}

@@ -101,7 +101,7 @@ def station_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STATION_PRECIPITATION_SQL = """SELECT station_id, substr(obs_date, 1, 6) AS month,
   sum(value) AS total_tenths_mm, max(value) AS max_daily_tenths_mm, count(*) AS days
-FROM (SELECT DISTINCT station_id, obs_date, value FROM observations WHERE element = 'PRCP') d
+FROM (SELECT DISTINCT station_id, obs_date, value FROM observations WHERE element = 'PRCP' AND q_flag = '') d
 GROUP BY ALL"""
 
 
@@ -111,10 +111,11 @@ def station_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A station-date has one reading, but the table holds exact repeats; each
     day is counted once by taking one value per station and date first.
+    Readings that failed a quality check are left out.
     """
     obs = (read_table(spark, tables_dir, "observations")
-           .select("station_id", "obs_date", "element", "value")
-           .filter(F.col("element") == "PRCP"))
+           .select("station_id", "obs_date", "element", "value", "q_flag")
+           .filter((F.col("element") == "PRCP") & (F.col("q_flag") == "")))
     daily = obs.groupBy("station_id", "obs_date").agg(F.max("value").alias("value"))
     return daily.groupBy("station_id", F.substring("obs_date", 1, 6).alias("month")).agg(
         F.sum("value").alias("total_tenths_mm"), F.max("value").alias("max_daily_tenths_mm"),

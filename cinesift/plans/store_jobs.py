@@ -71,8 +71,8 @@ def users_per_occupation(spark: SparkSession, tables_dir: str,
 
     With ``jdbc_url`` the store is that database table, which must exist
     with user_id as its primary key (batched inserts; the job never drops
-    it); otherwise it is a keyed table on shared storage written ``batch``
-    rows per file.
+    it); a key that is there already fails the insert.  Otherwise it is a
+    keyed table on shared storage.
     """
     profiles = _profiles(spark, tables_dir)
     if jdbc_url:
@@ -81,7 +81,7 @@ def users_per_occupation(spark: SparkSession, tables_dir: str,
     else:
         store = KeyedTable(spark, _folder(spark, store_dir, "occupation-store"),
                            ["user_id"], PROFILE_SCHEMA)
-        back = store.upsert(profiles, rows_per_file=batch).select("user_id", "occupation")
+        back = store.upsert(profiles).select("user_id", "occupation")
     per_user = back.filter(F.col("occupation").isNotNull()).distinct()
     return per_user.groupBy("occupation").agg(F.count(F.lit(1)).alias("n"))
 
@@ -189,7 +189,7 @@ STAGING_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "header": "false",
                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                    "multiLine": "true", "nullValue": "\\N", "emptyValue": '""'}
 # Export layout: Ctrl-A between fields, NULL written as \N, no quoting.
-EXPORT_OPTIONS = {"sep": "\x01", "nullValue": "\\N", "quote": "", "header": "false",
+EXPORT_OPTIONS = {"sep": "\x01", "nullValue": "\\N", "emptyValue": "", "quote": "", "header": "false",
                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

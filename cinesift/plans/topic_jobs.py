@@ -82,7 +82,7 @@ def topic_subscribe(spark: SparkSession, tables_dir: str,
             write_small_text(spark, marker, text)
         began = dt.datetime.fromisoformat(json.loads(text)["started_at"])
         stream = stream.filter(F.col("_metadata.file_modification_time")
-                               > F.lit(began.replace(tzinfo=None)))
+                               > F.lit(began))
     elif start != "earliest":
         raise ValueError("start must be 'earliest' or 'latest'")
     if topics is not None:
@@ -129,7 +129,7 @@ def topic_to_files(spark: SparkSession, tables_dir: str, topic: str = "audit_tra
 def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
     if not path_exists(spark, folder):
         return spark.createDataFrame([], "line STRING")
-    return spark.read.text(folder).select(F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("line"))
 
 
 LINES_THROUGH_TOPIC_SQL = "SELECT line FROM access_log"
