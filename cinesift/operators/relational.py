@@ -7,6 +7,7 @@ key sends one partial row per map task, never its raw rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -118,3 +119,18 @@ def filter_having(stats: DataFrame, column: str, above: float | None = None,
 def limit_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> DataFrame:
     """Any ``n`` rows as a preview; with ``order``, the first n in that order."""
     return df.orderBy(*order).limit(n) if order else df.limit(n)
+
+
+def frequent_values(df: DataFrame, column: str, phi: float, error: float) -> DataFrame:
+    """(``column``, n_est) of the values that take a share of at least ``phi``
+    of the non-NULL rows, from one mergeable sketch of bounded size.
+
+    A sketch that tracks m values is at most 3.5 / m of the rows off, so ten
+    values per ``error`` keep well within it, if ``phi`` is over twice the error.
+    """
+    present = df.select(column).filter(F.col(column).isNotNull())
+    top = F.call_function("approx_top_k", F.col(column), F.lit(math.ceil(1 / (phi - error))), F.lit(math.ceil(10 / error)))
+    return (present.agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+            .select("total", F.inline("top"))
+            .filter(F.col("count") >= F.lit(phi) * F.col("total"))
+            .select(F.col("item").alias(column), F.col("count").alias("n_est")))

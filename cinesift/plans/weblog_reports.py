@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinesift.functions.dates import utc_hour
 from cinesift.functions.envelopes import wrap_string
 from cinesift.functions.weblog import parse_access_log, with_url
-from cinesift.operators.heavy_hitters import frequent_items
+from cinesift.operators.relational import frequent_values
 from cinesift.tables import read_table
 
 
@@ -57,10 +57,8 @@ def request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_trending_urls(spark: SparkSession, tables_dir: str, phi: float = 0.01,
                          error: float = 0.001) -> DataFrame:
     """URLs taking at least ``phi`` of all requests, with approximate counts
-    at most ``error`` * N below the truth."""
-    urls = with_url(_log(spark, tables_dir), keep=())
-    return frequent_items(urls, "url", phi, error).select(
-        F.col("key").alias("url"), "n_est")
+    at most ``error`` * N from the truth; none takes less than ``phi - error``."""
+    return frequent_values(with_url(_log(spark, tables_dir), keep=()), "url", phi, error)
 
 
 WRAP_ENVELOPES_SQL = """SELECT json_object('schema', json_object('type', 'string',

@@ -89,3 +89,14 @@ def test_wrap_envelopes_round_trip(spark, sf001, duck001):
         assert obj["schema"] == {"type": "string", "optional": False} and len(obj) == 2
         unwrapped[obj["payload"]] += 1
     assert unwrapped == lines
+
+
+def test_frequent_values_with_more_values_than_tracked(spark):
+    from cinesift.operators.relational import frequent_values
+    # One value in ten rows is "a", one in fifty "b"; all others occur once.
+    rows = spark.range(200_000).selectExpr(
+        "CASE WHEN id % 10 = 0 THEN 'a' WHEN id % 50 = 1 THEN 'b' WHEN id % 50 = 2 THEN NULL ELSE CAST(id AS STRING) END AS v")
+    total = 196_000
+    got = dict(rows_of(frequent_values(rows, "v", 0.01, 0.001)))
+    assert set(got) == {"a", "b"}
+    assert abs(got["a"] - 20_000) <= 0.001 * total and abs(got["b"] - 4_000) <= 0.001 * total

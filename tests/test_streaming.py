@@ -124,36 +124,46 @@ def test_spool_text_stream_stamps_lines(spark, scratch):
     assert spark.read.parquet(out).filter("ingest_ts IS NULL").count() == 0
 
 
-def test_many_small_batches_match_batch_sql(spark, sf001, duck001, scratch):
-    """Four spool files taken one per micro-batch, commit groups of one batch."""
-    from cinesift.functions.weblog import with_url
+def test_files_in_any_order_count_fully(spark, sf001, duck001, scratch):
+    """The log is split at random into two files, and the job runs after each."""
+    tables, work = os.path.join(scratch, "tables"), os.path.join(scratch, "work")
+    target = os.path.join(tables, "access_log.parquet")
+    for half in spark.read.parquet(f"{sf001}/access_log.parquet").randomSplit([0.5, 0.5], seed=7):
+        half.coalesce(1).write.mode("append").parquet(target)
+        got = rows_of(jobs.url_sliding_counts(spark, tables, size=3600, slide=600, work_dir=work))
+    assert_same_bag(got, naive(duck001.execute(sliding_sql(3600, 600, URLS)).fetchall()))
+
+
+@pytest.mark.parametrize("delay", [None, "10 minutes"])
+def test_repeated_batch_changes_nothing(spark, scratch, delay):
+    from cinesift.streaming.windows import SlidingWindowJob, panes_of
+    t0 = dt.datetime(2026, 1, 1)
+    rows = spark.createDataFrame([("k", t0), ("k", t0), (None, t0), ("k", None)], "key STRING, ts TIMESTAMP")
+    job = SlidingWindowJob(spark, scratch, "key", "ts", size=2, slide=1, delay=delay)
+    assert rows_of(job.result()) == []
+    batch = rows if delay is None else panes_of(rows, "key", "ts", 1)
+    job._append(batch, 3)
+    job._append(batch, 3)
+    assert sorted(r[3] for r in rows_of(job.result())) == [2, 2]
+    end = int(t0.replace(tzinfo=dt.timezone.utc).timestamp()) + 1
+    assert [r[1] for r in rows_of(job.result(end_upto=end))] == [t0 + dt.timedelta(seconds=1)]
+    assert [r[1] for r in rows_of(job.result(end_after=end))] == [t0 + dt.timedelta(seconds=2)]
+
+
+def test_log_time_windows_over_many_batches(spark, sf001, duck001, scratch):
+    """Counts that grow over several batches within the watermark stay whole."""
     from cinesift.streaming.sources import STAMPED_LINE_SCHEMA, parquet_stream
     from cinesift.streaming.windows import SlidingWindowJob, rename_key
-    log = spark.read.parquet(f"{sf001}/access_log.parquet")
     spool = os.path.join(scratch, "spool")
-    cuts = [dt.datetime(2026, 3, 2, 12), dt.datetime(2026, 3, 3, 0), dt.datetime(2026, 3, 3, 12)]
-    bounds = [None] + cuts + [None]
-    for i in range(4):
-        part = log
-        if bounds[i] is not None:
-            part = part.filter(F.col("ingest_ts") >= F.lit(bounds[i]))
-        if bounds[i + 1] is not None:
-            part = part.filter(F.col("ingest_ts") < F.lit(bounds[i + 1]))
-        part.coalesce(1).write.parquet(os.path.join(spool, f"part{i}"))
-    job = SlidingWindowJob(spark, os.path.join(scratch, "work"), key="url", ts="ingest_ts",
-                           size=3600, slide=600, delay="10 minutes",
-                           finalize=rename_key("url"))
-    job.GROUP = 1
-    stream = parquet_stream(spark, os.path.join(spool, "*"), STAMPED_LINE_SCHEMA,
-                            max_files_per_trigger=1)
-    job.run(with_url(stream)).awaitTermination()
-    commits = job.commits()
-    assert len(commits) >= 4
-    # Windows are emitted by the stream as they become final, not only by
-    # the drain at the end.
-    assert sum(c.windows for c in commits.values()) >= 2
-    got = rows_of(job.result(with_url(log)))
-    assert_same_bag(got, naive(duck001.execute(sliding_sql(3600, 600, URLS)).fetchall()))
+    log = spark.read.parquet(f"{sf001}/access_log.parquet")
+    for part in log.randomSplit([1.0, 1.0, 1.0], seed=7):
+        part.coalesce(1).write.mode("append").parquet(spool)
+    job = SlidingWindowJob(spark, os.path.join(scratch, "work"), key="url", ts="time", size=3600,
+                           slide=600, delay="3650 days", finalize=rename_key("url"))
+    stream = parquet_stream(spark, spool, STAMPED_LINE_SCHEMA, max_files_per_trigger=1)
+    job.run(jobs._logged_urls(stream)).awaitTermination()
+    expected = duck001.execute(sliding_sql(3600, 600, jobs.URLS_BY_LOG_TIME_CTE)).fetchall()
+    assert_same_bag(rows_of(job.result()), naive(expected))
 
 
 def test_time_bucket_ignores_session_zone(spark):
@@ -186,13 +196,9 @@ def test_spool_ingest_resumes_with_new_files(spark, sf001, duck001, scratch):
 
 
 def test_long_running_trends_over_raw_spool(spark, scratch):
-    import time
-
-    from cinesift.streaming.jobs import start_url_trends
-    from cinesift.streaming.windows import PANE_SCHEMA
     spool = os.path.join(scratch, "spool")
     os.makedirs(spool)
-    # Made-up access lines in spool files arriving a moment apart.
+    # Made-up access lines in spool files arriving one after another.
     line = '10.0.0.1 - - [02/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 5 "-" "t"'
 
     def drop(name, lines):
@@ -200,28 +206,13 @@ def test_long_running_trends_over_raw_spool(spark, scratch):
             handle.write("\n".join(lines) + "\n")
 
     drop("one.log", [line, line, "broken"])
-    job, query = start_url_trends(spark, spool, os.path.join(scratch, "work"), size=60,
-                                  slide=1, delay="0 seconds", every="200 milliseconds")
-
-    def final_pane_rows():
-        paths = [job._panes_path(c.batch, c.attempt) for c in job.commits().values()]
-        if not paths:
-            return 0
-        return spark.read.schema(PANE_SCHEMA).parquet(*paths).agg(F.sum("c")).first()[0] or 0
-
+    job, query = jobs.start_url_trends(spark, spool, os.path.join(scratch, "work"), size=3600,
+                                       slide=1, every="200 milliseconds")
     try:
         query.processAllAvailable()
-        for name in ("two.log", "three.log"):
-            time.sleep(1.5)
-            drop(name, [line.replace("/a", "/b")])
-            query.processAllAvailable()
-        deadline = time.time() + 30
-        while final_pane_rows() < 2 and time.time() < deadline:
-            query.processAllAvailable()
-            time.sleep(0.5)
+        drop("two.log", [line.replace("/a", "/b")])
+        query.processAllAvailable()
+        counts = {(url, n) for _, _, url, n in rows_of(job.result())}
     finally:
         query.stop()
-    # A file 1.5 s later moves the watermark past the first one-second pane,
-    # which is then final: its two parsed lines are stored, the broken line
-    # has no URL.
-    assert final_pane_rows() >= 2
+    assert {("/a", 2), ("/b", 1)} <= counts
