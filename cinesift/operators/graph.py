@@ -3,10 +3,8 @@
 The search keeps only the frontier moving: each level joins the new
 frontier to the out-edges, removes vertices already reached, and writes the
 reached set to the shared checkpoint folder so lineage never grows with the
-number of levels.  A frontier whose measured size is under
-``broadcast_rows`` is broadcast, so the edges are scanned but not shuffled;
-a larger frontier takes a shuffle join, where adaptive execution can split
-a hub's skewed partition.
+number of levels.  Adaptive execution chooses each join from measured sizes
+and the session's broadcast limit, and can split a hub's skewed partition.
 """
 
 from __future__ import annotations
@@ -16,9 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Frontier rows (two longs each) broadcast to every task at most.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:
     """In- plus out-degree per vertex; parallel edges count, a self-loop twice."""
@@ -38,8 +33,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def breadth_first(edges: DataFrame, source: int, max_hops: int = 10,
-                  target: int | None = None,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> SearchResult:
+                  target: int | None = None) -> SearchResult:
     """Directed hop distances from ``source`` up to ``max_hops``.
 
     With ``target``, the search stops at the first level that reaches it.
@@ -51,18 +45,15 @@ def breadth_first(edges: DataFrame, source: int, max_hops: int = 10,
     reached = spark.range(1).select(F.lit(source).cast("bigint").alias("id"),
                                     F.lit(0).alias("distance"))
     frontier = reached.select("id")
-    frontier_rows = 1
     if target is not None and target == source:
         return SearchResult(reached, 0)
     found = None
     for level in range(1, max_hops + 1):
-        side = F.broadcast(frontier) if frontier_rows <= broadcast_rows else frontier
-        step = (simple.join(side, simple["src"] == side["id"])
+        step = (simple.join(frontier, simple["src"] == frontier["id"])
                 .select(F.col("dst").alias("id")).distinct()
                 .join(reached.select("id"), "id", "left_anti"))
         step = step.checkpoint()
-        frontier_rows = step.count()
-        if frontier_rows == 0:
+        if step.isEmpty():
             break
         reached = reached.unionByName(
             step.select("id", F.lit(level).alias("distance"))).checkpoint()

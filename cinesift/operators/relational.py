@@ -95,12 +95,6 @@ def join_self_pairs(ratings: DataFrame, key: str = "user_id", item: str = "item_
     return a.join(b, key).filter(F.col("item_a") < F.col("item_b"))
 
 
-def join_aggregates(counts: DataFrame, means: DataFrame, key: str) -> DataFrame:
-    """Join two aggregates of one input on their key.  Prefer ``stats_by``,
-    which computes both in one pass without the join."""
-    return counts.join(means, key)
-
-
 def count_rows(df: DataFrame, predicate: Column) -> DataFrame:
     """One row: all rows and those matching ``predicate``, in one pass."""
     return df.agg(F.count(F.lit(1)).alias("n"), F.count_if(predicate).alias("n_matching"))

@@ -85,10 +85,15 @@ def test_hashtags_keep_case_punctuation_and_bare_marks(spark):
     assert sorted(got) == sorted(["#A", "#a,", "#", "#y"])
 
 
-def test_search_without_broadcast_matches(spark, sf001):
+def test_search_with_shuffle_joins_matches(spark, sf001):
     from cinesift.operators.graph import breadth_first
     from cinesift.sources.graph_text import adjacency_edges
     edges = adjacency_edges(spark.read.parquet(f"{sf001}/graph_lines.parquet"))
     wide = dict(rows_of(breadth_first(edges, 1, 10).reached))
-    shuffled = dict(rows_of(breadth_first(edges, 1, 10, broadcast_rows=0).reached))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = dict(rows_of(breadth_first(edges, 1, 10).reached))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert wide == shuffled and len(wide) > 100
