@@ -138,11 +138,14 @@ def fetch_user_ratings(spark: SparkSession, tables_dir: str,
                        table_dir: str | None = None) -> DataFrame:
     """Every cell of the requested users in the wide rating table.
 
-    Without ``user_ids`` the most active user is fetched.
+    Without ``user_ids`` the most active user is fetched.  A table that
+    ``table_dir`` already holds is read as it is; otherwise it is built first.
     """
     if user_ids is None:
         user_ids = [most_active_user(read_table(spark, tables_dir, "ratings"))]
-    wide = _build_wide(spark, tables_dir, _folder(spark, table_dir, "wide-ratings"))
+    version = current_version(spark, table_dir) if table_dir else None
+    wide = (spark.read.parquet(version) if version else
+            _build_wide(spark, tables_dir, _folder(spark, table_dir, "wide-ratings")))
     keys = spark.createDataFrame([(int(u),) for u in set(user_ids)], "user_id BIGINT")
     return fetch_cells(wide, "user_id", keys)
 

@@ -62,6 +62,9 @@ def test_fetch_user_ratings(spark, sf001, duck001, scratch):
     ids = [3, 3, 5, 10**12]
     got = rows_of(stores.fetch_user_ratings(spark, sf001, user_ids=ids, table_dir=scratch))
     assert_same_bag(got, duck001.execute(stores.fetch_user_ratings_sql(ids)).fetchall())
+    written = sorted(os.listdir(scratch))
+    assert_same_bag(rows_of(stores.fetch_user_ratings(spark, sf001, user_ids=ids, table_dir=scratch)), got)
+    assert sorted(os.listdir(scratch)) == written  # the second time, nothing is built
 
 
 def test_member_cells(spark, sf001, duck001, scratch):
