@@ -21,19 +21,6 @@ def count_by(df: DataFrame, keys: Sequence[str], column: str | None = None,
     return df.groupBy(*keys).agg(counter.alias(name))
 
 
-def sum_by(df: DataFrame, keys: Sequence[str], value: str, name: str = "total") -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(value).alias(name))
-
-
-def min_by_key(df: DataFrame, keys: Sequence[str], value: str,
-               name: str = "minimum") -> DataFrame:
-    return df.groupBy(*keys).agg(F.min(value).alias(name))
-
-
-def mean_by(df: DataFrame, keys: Sequence[str], value: str, name: str = "mean") -> DataFrame:
-    return df.groupBy(*keys).agg(F.avg(value).alias(name))
-
-
 def integer_mean_by(df: DataFrame, keys: Sequence[str], value: str,
                     name: str = "mean") -> DataFrame:
     """Sum divided by count, truncated toward zero (integer division)."""
@@ -47,17 +34,6 @@ def stats_by(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
                                  F.avg(F.col(value).cast("double")).alias("avg_rating"))
 
 
-def collect_by(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-               name: str = "bag") -> DataFrame:
-    """Each key's tuples as one sorted array, duplicates kept.
-
-    The array is the output itself, so a key's bag lives in one row; use it
-    only where the result is meant to hold the whole group.
-    """
-    return df.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(*columns))).alias(name))
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows under ``order`` (planned as TakeOrderedAndProject:
     each task keeps k rows, so nothing data-sized is sorted or shuffled)."""
