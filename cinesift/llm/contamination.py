@@ -14,6 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,16 @@ def words(text: str) -> list[bytes]:
     return text.encode().translate(_SIGNS).split()
 
 
-def _runs(tokens: list[bytes], length: int) -> set[tuple[bytes, ...]]:
-    """Distinct runs of ``length`` words; a shorter text is one run."""
-    return {tuple(tokens[i:i + length]) for i in range(max(1, len(tokens) - length + 1))} if tokens else set()
+def _runs(tokens: list[bytes], length: int) -> list[tuple[bytes, ...]]:
+    """Every run of ``length`` words; a shorter text is one run."""
+    return [tuple(tokens[i:i + length]) for i in range(max(1, len(tokens) - length + 1))] if tokens else []
+
+
+def _part(tokens: list[bytes], run: int) -> list[tuple[bytes, ...]]:
+    """The runs by which a question or answer is known, of ``run`` words or so
+    many fewer that one changed word breaks half of them at most; up to four
+    words stay one run."""
+    return _runs(tokens, min(run, (len(tokens) + 1) // 3) if len(tokens) > 4 else 4)
 
 
 @dataclass
@@ -44,8 +52,8 @@ class ItemIndex:
     """Posting lists of test items, dealt into blocks of neighbouring items."""
 
     ids: list
-    questions: list[set]
-    answers: list[set]
+    questions: list[list[tuple[bytes, ...]]]
+    answers: list[list[tuple[bytes, ...]]]
     window: int  # words of a passage; neighbours overlap by half, so each item lies whole in one
     row: dict[bytes, int]  # word -> row of ``bounds``; row 0 is for words of no item
     bounds: np.ndarray  # the largest weight of each word in each block
@@ -88,7 +96,7 @@ def build_index(items: list[tuple], run: int = 5, k1: float = 1.2, b: float = 0.
             q, a = q[:(len(q) + 1) // 2], q[(len(q) + 1) // 2:]
         if q:
             ids.append(item)
-            halves.append((_runs(q, run), _runs(a, run)))
+            halves.append((_part(q, run), _part(a, run)))
             tokens.append(q + a)
     spread = Counter(t for x in tokens for t in set(x))
     mean = sum(map(len, tokens)) / max(1, len(tokens))
@@ -107,23 +115,29 @@ def build_index(items: list[tuple], run: int = 5, k1: float = 1.2, b: float = 0.
                      row, bounds, [dict(x) for x in blocks])
 
 
-def matches(text: str, index: ItemIndex, least: float, overlap: float, run: int = 5) -> list[tuple]:
+def matches(text: str, index: ItemIndex, least: float, overlap: float) -> list[tuple]:
     """(item, score, share of the question's runs, share of the answer's runs, first word), best passage of each item."""
     least -= 1e-5
     best: dict[int, tuple] = {}
     for start, passage, blocks in index.passages(words(text), least):
-        seen = None
+        seen: dict[int, set] = {}
         for item, score in index.search(set(passage), blocks, least):
-            seen = seen or _runs(passage, run)
-            shares = [sum(r in seen if len(r) == run else _holds(passage, r) for r in part) / len(part) if part else 1.0
-                      for part in (index.questions[item], index.answers[item])]
+            shares = [_share(part, passage, seen) for part in (index.questions[item], index.answers[item])]
             if min(shares) >= overlap and (item not in best or best[item][1] < score):
                 best[item] = (index.ids[item], min(score, 1.0), *shares, int(start))
     return list(best.values())
 
 
-def _holds(passage: list[bytes], part: tuple[bytes, ...]) -> bool:
-    return any(tuple(passage[i:i + len(part)]) == part for i in range(len(passage) - len(part) + 1))
+def _share(part: list[tuple[bytes, ...]], passage: list[bytes], seen: dict[int, set]) -> float:
+    """Share of a part's runs that the passage holds, or of its words if it is a single run; ``seen`` keeps the passage's runs."""
+    if not part:
+        return 1.0
+    length = len(part[0])
+    if len(part) == 1:
+        return max(sum(map(eq, part[0], passage[i:i + length])) for i in range(len(passage))) / length
+    if length not in seen:
+        seen[length] = set(_runs(passage, length))
+    return sum(r in seen[length] for r in part) / len(part)
 
 
 def _indexes(items: DataFrame, item_id_col: str, question_col: str, answer_col: str | None, items_per_index: int) -> Iterator[ItemIndex]:
@@ -142,7 +156,8 @@ def contaminated(documents: DataFrame, items: DataFrame, least: float = 0.6, ove
     """One row for each document and test item found in it.
 
     Columns: ``id_col``, ``item_id_col``, score (share of the item's BM25 weight that one passage
-    holds), question_overlap and answer_overlap (shares of five-word runs) and first_word (where the passage begins).
+    holds), question_overlap and answer_overlap (shares of runs of five words,
+    fewer in short items) and first_word (where the passage begins).
     Documents and items without words match nothing.  Repeated documents give repeated rows,
     repeated items too.  Larger item tables take several indexes and passes.
     """
