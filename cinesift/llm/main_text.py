@@ -30,16 +30,22 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # Elements that never hold the article.
 APART = set("aside button canvas dialog footer form head iframe math menu nav noframes noscript object script select "
             "style svg template textarea title".split())
-# Words of a class, an id or a role that name other parts of a page.
+# Whole class names, ids and roles of other parts of a page, with "-" for "_".
 APART_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
                   "consent contentinfo cookie cookies disqus footer form login masthead menu modal nav navbar navigation "
                   "newsletter notice notices pagination popup promo promotion related replies search share sharing "
-                  "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+                  "sidebar signup social sponsor sponsored subscribe toolbar widget "
+                  "ad-banner ad-container ad-slot comment-form comment-list comments-area comments-section cookie-banner "
+                  "cookie-consent cookie-notice main-menu main-nav main-navigation nav-links nav-menu newsletter-signup "
+                  "page-footer post-navigation related-articles related-posts share-buttons site-footer site-header "
+                  "social-links social-share widget-area".split())
+# Elements that no name sets apart.
+NEVER_APART = {"html", "body", "main", "article"}
+LARGE = 0.1  # share of a page's text
 # A start tag that ends an open element of these names.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 MARKS = re.compile(r"[.,;:!?…。，、！？؟।]")
-_NAME = re.compile(r"[a-z]+")
 
 
 class _Blocks(HTMLParser):
@@ -50,6 +56,7 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, apart
         self.blocks: list[list] = []
         self.elements: list[str] = []
+        self.named: set[int] = set()  # elements that their names set apart
         self.links = 0
         self.fresh = True
 
@@ -60,9 +67,10 @@ class _Blocks(HTMLParser):
             self.handle_data(" ") if tag == "br" else None
             self.fresh |= tag == "hr"
             return
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v.lower())}
+        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("_", "-").split()}
+        named = tag not in NEVER_APART and not names.isdisjoint(APART_NAMES)
         inside = any(t in ("article", "main") for t, _, _ in self.open)
-        apart = tag in APART or bool(names & APART_NAMES) or tag == "header" and not inside
+        apart = tag in APART or named and tag in INLINE or tag == "header" and not inside
         if tag in INLINE and not apart:
             return
         if tag not in INLINE:
@@ -74,6 +82,8 @@ class _Blocks(HTMLParser):
                 if self.open[k][0] not in INLINE and self.open[k][0] != "p":
                     break
             self.fresh = True
+        if named:
+            self.named.add(len(self.elements))
         self.elements.append(tag)
         self.open.append((tag, len(self.elements) - 1, apart or bool(self.open) and self.open[-1][2]))
 
@@ -102,12 +112,32 @@ def _smooth(values: np.ndarray) -> np.ndarray:
     return np.convolve(np.pad(values, 1, mode="edge"), [0.25, 0.5, 0.25], "valid")
 
 
+def _without_named(blocks: list[tuple], named: set[int]) -> list[tuple]:
+    """The blocks outside of elements that their names set apart.
+
+    Where hardly any text would be left, the large ones among these elements
+    hold the article: they count as any other, and only names within them hold.
+    """
+    sizes = [max(0, len(text) - links) for _, _, text, links in blocks]
+    while True:
+        outer = [next((n for n in inside if n in named), None) for _, inside, _, _ in blocks]
+        held: dict[int | None, int] = defaultdict(int)
+        for n, size in zip(outer, sizes):
+            held[n] += size
+        large = {n for n, size in held.items() if n is not None and size > LARGE * sum(sizes)}
+        if held[None] >= LARGE * sum(sizes) or not large:
+            return [block for block, n in zip(blocks, outer) if n is None]
+        named = named - large
+
+
 def main_text(html: str) -> str:
     """The article of one page; white space within a block becomes one blank, as do the borders of blocks."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     blocks = [(path, inside, text, links) for path, inside, parts, links in parser.blocks if (text := " ".join("".join(parts).split()))]
+    if parser.named:
+        blocks = _without_named(blocks, parser.named)
     if not blocks:
         return ""
     by_path = defaultdict(list)
