@@ -1,7 +1,7 @@
 """License notices inside documents.
 
 Winnowed fingerprints (three-word runs) of license templates form an inverted
-index.  Where a document repeats one, the template is laid against the words
+index, with every two-word run of one-line notices.  Where a document repeats one, the template is laid against the words
 around it by a banded alignment, which tells how much of the template is
 there, in order, and where.
 """
@@ -24,9 +24,42 @@ from cinesift.llm.texts import slices
 from cinesift.tables import read_table
 
 RUN, WINDOW, BAND = 3, 3, 8
+SHORT = 20  # words of a one-line notice at most
+# The only words that a one-line notice may lack: others tell licenses apart.
+FILLERS = set(b"a international is license licensed released the this under version work".split())
 _WORD = re.compile(r"[0-9A-Za-z\u0080-\U0010ffff]+")
 
-# Published notices, by SPDX identifier.
+_BSD_2 = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution.")
+_BSD_3 = _BSD_2 + (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+_BSD_DISCLAIMER = (
+    ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+
+
+def _gnu(name: str, version: str, what: str = "program") -> list[str]:
+    return [f"This work is licensed under the GNU {name}, version {version}.",
+            f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as "
+            f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+            "later version."]
+
+
+def _creative_commons(code: str, name: str) -> list[str]:
+    return [f"Licensed under CC {code} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 International License."]
+
+
+# Published notices and short licenses, by SPDX identifier.
 TEMPLATES: dict[str, list[str]] = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -42,21 +75,14 @@ TEMPLATES: dict[str, list[str]] = {
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
         "to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
-    ],
-    "GPL-2.0": [
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
-        "later version.",
-    ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:",
-    ],
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "library"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "BSD-2-Clause": [_BSD_2, _BSD_2 + _BSD_DISCLAIMER],
+    "BSD-3-Clause": [_BSD_3, _BSD_3 + _BSD_DISCLAIMER],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
@@ -65,16 +91,32 @@ TEMPLATES: dict[str, list[str]] = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
 
 
+TEMPLATES["MIT"].append(
+    TEMPLATES["MIT"][-1] + " The above copyright notice and this permission notice shall be included in all copies or "
+    'substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR '
+    "IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+    "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE "
+    "SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
+TEMPLATES["ISC"].append(
+    TEMPLATES["ISC"][-1] + ' THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS '
+    "SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR "
+    "ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR "
+    "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH "
+    "THE USE OR PERFORMANCE OF THIS SOFTWARE.")
+
+
 class TemplateIndex:
-    """Fingerprint -> (template, place) for every winnowed run of the templates."""
+    """Fingerprint -> (template, place) for every winnowed run of the templates, and for every two words of short ones."""
 
     def __init__(self, templates: Mapping[str, list[str]]) -> None:
         self.templates = [(name, words(text)) for name, texts in templates.items() for text in texts]
@@ -82,7 +124,12 @@ class TemplateIndex:
         self.size = len(self.number) + 1
         places: dict[int, set[tuple[int, int]]] = defaultdict(set)
         for k, (_, template) in enumerate(self.templates):
-            codes = self.codes(np.array([self.number[w] for w in template]))
+            numbers = np.array([self.number[w] for w in template])
+            if len(template) <= SHORT:
+                for at, code in enumerate(self.codes(numbers, 2).tolist()):
+                    places[code].add((k, at))
+                continue
+            codes = self.codes(numbers)
             ranks = [crc32(int(c).to_bytes(8, "little")) for c in codes]
             for start in range(max(1, len(codes) - WINDOW + 1)):
                 if len(codes):
@@ -91,21 +138,26 @@ class TemplateIndex:
         self.places = dict(places)
         self.prints = np.array(sorted(self.places), np.int64)
 
-    def codes(self, numbers: np.ndarray) -> np.ndarray:
-        """One number for each run of three words, -1 where a word is in no template."""
-        if len(numbers) < RUN:
+    def codes(self, numbers: np.ndarray, run: int = RUN) -> np.ndarray:
+        """One number for each run of words, another for each length, -1 where a word is in no template."""
+        if len(numbers) < run:
             return np.zeros(0, np.int64)
-        runs = [numbers[i:len(numbers) - RUN + 1 + i].astype(np.int64) for i in range(RUN)]
-        return np.where((runs[0] > 0) & (runs[1] > 0) & (runs[2] > 0), (runs[0] * self.size + runs[1]) * self.size + runs[2], -1)
+        codes, known = np.zeros(len(numbers) - run + 1, np.int64), True
+        for i in range(run):
+            word = numbers[i:len(numbers) - run + 1 + i]
+            codes, known = codes * self.size + word, known & (word > 0)
+        return np.where(known, codes, -1)
 
     def candidates(self, tokens: list[bytes]) -> set[tuple[int, int]]:
         """(template, place where it would begin) of every fingerprint found; starts within a band count as one."""
-        codes = self.codes(np.fromiter((self.number.get(t, 0) for t in tokens), np.int64, len(tokens)))
-        places = np.flatnonzero(codes >= 0)
+        numbers = np.fromiter((self.number.get(t, 0) for t in tokens), np.int64, len(tokens))
         found: dict[int, list[int]] = defaultdict(list)
-        for at in places[np.isin(codes[places], self.prints)].tolist():
-            for template, place in self.places[int(codes[at])]:
-                found[template].append(at - place)
+        for run in (2, RUN):
+            codes = self.codes(numbers, run)
+            places = np.flatnonzero(codes >= 0)
+            for at in places[np.isin(codes[places], self.prints)].tolist():
+                for template, place in self.places[int(codes[at])]:
+                    found[template].append(at - place)
         return {(template, start) for template, starts in ((t, sorted(s)) for t, s in found.items())
                 for k, start in enumerate(starts) if not k or start - starts[k - 1] > BAND // 2}
 
@@ -144,7 +196,8 @@ def notices(text: str, index: TemplateIndex, least: float) -> list[tuple[str, fl
     for template, start in index.candidates(tokens):
         name, wanted = index.templates[template]
         places = align(wanted, tokens, start)
-        if len(places) >= least * len(wanted):
+        told = len(wanted) > SHORT or FILLERS.issuperset(set(wanted) - {tokens[at] for at in places})
+        if told and len(places) >= least * len(wanted):
             found.append((-len(places), -len(places) / len(wanted), name, places[0], places[-1]))
     kept: list[tuple] = []
     for one in sorted(set(found)):
