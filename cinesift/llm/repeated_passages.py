@@ -27,6 +27,7 @@ from cinesift.llm.components import stored
 from cinesift.llm.texts import slices
 from cinesift.tables import read_table
 
+MOST_WINDOWS = 20_000  # in a batch
 GRAM = 40  # long enough that unrelated texts rarely share one
 SEGMENT = "hash long, same long, id {id}, version int, start int, windows int, twice boolean"
 
@@ -211,24 +212,37 @@ def _compare(parts: DataFrame, length: int) -> DataFrame:
 
 
 def _compare_wide(parts: DataFrame, length: int) -> DataFrame:
-    """The same for hashes with too many segments for one task: windows are counted by digest, wherever they are."""
+    """The same for hashes with too many segments or bytes for one task: windows are counted by digest, wherever they are."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(k, 200) for k in range(0, whole.num_rows, 200)):
-                found = [(r["id"], r["version"], r["start"] + k, r["alone"], xxhash.xxh3_128_digest(r["bytes"][k:k + length]))
-                         for r in batch.to_pylist() for k in range(r["windows"])]
-                types = [batch.schema.field("id").type, pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)],
-                                                 names=["id", "version", "start", "alone", "window"])
-
+        for batch in slices(batches, at, 1 << 20):
+            types = [batch.schema.field("id").type, pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
+            found: list[tuple] = []
+            for r in batch.to_pylist():
+                for first in range(0, r["windows"], MOST_WINDOWS):
+                    found += [(r["id"], r["version"], r["start"] + k, r["alone"], xxhash.xxh3_128_digest(r["bytes"][k:k + length]))
+                              for k in range(first, min(first + MOST_WINDOWS, r["windows"]))]
+                    if len(found) >= MOST_WINDOWS:
+                        yield record(found, types)
+                        found = []
+            if found:
+                yield record(found, types)
+
+    def record(found: list[tuple], types: list[pa.DataType]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)],
+                                          names=["id", "version", "start", "alone", "window"])
+
+    at = parts.columns.index("bytes")
     kind = parts.schema["id"].dataType.simpleString()
     windows = parts.where("wide").mapInArrow(spell, f"id {kind}, version int, start int, alone boolean, window binary")
     several = windows.groupBy("window").count().where("count > 1").select("window")
     return windows.where("alone").join(several, "window").select("id", "version", "start", (F.col("start") + length).alias("stop"))
 
 
-def repeated_stretches(texts: DataFrame, length: int, most_segments: int = 20_000) -> DataFrame:
-    """(id, version, start, stop) of repeated bytes in ``texts`` (id, version, text); stretches may overlap."""
+def repeated_stretches(texts: DataFrame, length: int, most_segments: int = 20_000, most_bytes: int = 8 << 20) -> DataFrame:
+    """(id, version, start, stop) of repeated bytes in ``texts`` (id, version, text); stretches may overlap.
+
+    Different segments of one hash share a suffix array up to ``most_segments`` and ``most_bytes``.
+    """
     cut = _segments(texts, length)
     shared = cut.groupBy("hash").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n")).where("n > 1").select("hash")
     known = stored(cut.join(shared, "hash"), "segments")
@@ -236,9 +250,11 @@ def repeated_stretches(texts: DataFrame, length: int, most_segments: int = 20_00
                                                 F.min(F.struct("id", "version", "start", "windows")).alias("one"))
     whole = (known.join(by_text.where("times > 1").select("hash", "same"), ["hash", "same"])
              .select("id", "version", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop")))
-    sizes = by_text.groupBy("hash").agg(F.count("*").alias("texts"), F.min("times").alias("fewest"))
+    sizes = by_text.groupBy("hash").agg(F.count("*").alias("texts"), F.min("times").alias("fewest"),
+                                        F.sum(F.col("one.windows") + length - 1).alias("bytes"))
     unsure = (by_text.join(sizes, "hash").where("fewest = 1 and (texts > 1 or twice)")
-              .select("hash", "one.*", (F.col("times") == 1).alias("alone"), (F.col("texts") > most_segments).alias("wide")))
+              .select("hash", "one.*", (F.col("times") == 1).alias("alone"),
+                      ((F.col("texts") > most_segments) | (F.col("bytes") > most_bytes)).alias("wide")))
     parts = stored(_with_text(texts, unsure, length), "segments")
     return whole.unionAll(_compare(parts, length)).unionAll(_compare_wide(parts, length))
 
