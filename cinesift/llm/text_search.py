@@ -29,8 +29,8 @@ from cinesift.llm.components import stored
 from cinesift.llm.texts import slices
 from cinesift.tables import read_table
 
-BITS_PER_TERM = 16
-MOST_DOCS, MOST_CELLS = 1024, 1 << 25  # documents of a block; its bits times documents
+BITS_PER_TERM = 8
+MOST_DOCS, MOST_CELLS = 1024, 1 << 24  # documents of a block; its bits times documents
 NO_ID = -(1 << 63)
 INDEX = ("ids binary, lengths binary, width int, levels int, bitmaps binary, starts binary, postings binary, counts binary, "
          "n_docs long, n_terms long, terms array<string>, term_docs array<int>")
@@ -55,41 +55,38 @@ def _hashes(terms: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms))
 
 
-def _block(docs: list[tuple[int, int, Counter]], width: int) -> tuple:
-    """One row of the index from (id, number of terms, their counts) of its documents."""
-    number: dict[bytes, int] = {}
-    postings, counts, starts = [], [], [0]
-    for _, _, found in docs:
-        postings += [number.setdefault(term, len(number)) for term in found]
-        counts += found.values()
-        starts.append(len(postings))
-    postings, counts = np.array(postings, np.int32), np.array(counts, np.int32)
+def _block(docs: list[tuple[int, int, np.ndarray, np.ndarray]], terms: list[bytes], width: int) -> tuple:
+    """One row of the index from (id, number of terms, places in ``terms``, counts) of its documents."""
+    starts, counts = np.cumsum([0] + [len(d[2]) for d in docs], dtype=np.int32), np.concatenate([d[3] for d in docs])
+    own, postings = np.unique(np.concatenate([d[2] for d in docs]), return_inverse=True)
     doc = np.repeat(np.arange(len(docs)), np.diff(starts))
-    order = np.argsort(doc * len(number) + postings)
-    postings, counts = postings[order], counts[order]
-    hashes, levels = _hashes(list(number)), int(counts.max()).bit_length()
+    order = np.argsort(doc * len(own) + postings)
+    postings, counts = postings[order].astype(np.int32), counts[order]
+    own = [terms[i] for i in own]
+    hashes, levels = _hashes(own), int(counts.max()).bit_length()
     cells = np.zeros((width, -(-len(docs) // 8) * 8), bool)
     for level in range(levels):
         often = counts >= 1 << level
         for places in _places(hashes, level, width):
             cells[places[postings[often]], doc[often]] = True
     return (np.array([d[0] for d in docs], np.int64).tobytes(), np.array([d[1] for d in docs], np.int64).tobytes(), width, levels,
-            np.packbits(cells, axis=1).tobytes(), np.array(starts, np.int32).tobytes(), postings.tobytes(), counts.tobytes(),
-            len(docs), sum(d[1] for d in docs), [t.decode() for t in number], np.bincount(postings, minlength=len(number)).tolist())
+            np.packbits(cells, axis=1).tobytes(), starts.tobytes(), postings.tobytes(), counts.tobytes(),
+            len(docs), sum(d[1] for d in docs), [t.decode() for t in own], np.bincount(postings).tolist())
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Documents of like size share a block, so that the signatures of short ones can be short."""
     for batch in slices(batches, 1, 16 << 20):
-        docs = []
-        for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            terms = terms_of(text)
-            if terms:
-                docs.append((NO_ID if i is None else i, len(terms), Counter(terms)))
-        width_of = lambda doc: 1 << (BITS_PER_TERM * len(doc[2]) - 1).bit_length()
+        docs, number = [], {}
+        for i, text in zip(batch.column(0), batch.column(1)):
+            found, i = Counter(terms_of(text.as_py())), i.as_py()
+            if found:
+                places = np.fromiter((number.setdefault(term, len(number)) for term in found), np.int32, len(found))
+                docs.append((NO_ID if i is None else i, found.total(), places, np.fromiter(found.values(), np.int32, len(found))))
+        terms, width_of = list(number), lambda doc: 1 << (BITS_PER_TERM * len(doc[2]) - 1).bit_length()
         for width, alike in groupby(sorted(docs, key=width_of, reverse=True), width_of):
             while some := list(islice(alike, max(1, min(MOST_DOCS, MOST_CELLS // width)))):
-                yield _block(some, width)
+                yield _block(some, terms, width)
 
 
 def build_index(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
