@@ -149,7 +149,7 @@ class TemplateIndex:
         return np.where(known, codes, -1)
 
     def candidates(self, tokens: list[bytes]) -> set[tuple[int, int]]:
-        """(template, place where it would begin) of every fingerprint found; starts within a band count as one."""
+        """(template, place where it would begin) of the fingerprints found; one start stands for those within half a band after it."""
         numbers = np.fromiter((self.number.get(t, 0) for t in tokens), np.int64, len(tokens))
         found: dict[int, list[int]] = defaultdict(list)
         for run in (2, RUN):
@@ -158,8 +158,14 @@ class TemplateIndex:
             for at in places[np.isin(codes[places], self.prints)].tolist():
                 for template, place in self.places[int(codes[at])]:
                     found[template].append(at - place)
-        return {(template, start) for template, starts in ((t, sorted(s)) for t, s in found.items())
-                for k, start in enumerate(starts) if not k or start - starts[k - 1] > BAND // 2}
+        kept = []
+        for template, starts in found.items():
+            last = None
+            for start in sorted(starts):
+                if last is None or start - last > BAND // 2:
+                    last = start
+                    kept.append((template, start))
+        return set(kept)
 
 
 def align(template: list[bytes], tokens: list[bytes], start: int) -> list[int]:

@@ -259,15 +259,27 @@ def repeated_stretches(texts: DataFrame, length: int, most_segments: int = 20_00
     return whole.unionAll(_compare(parts, length)).unionAll(_compare_wide(parts, length))
 
 
+def _joined(parts: list[bytes]) -> str:
+    """What is left as text: without characters that a cut has split, and with a blank where it would join two words."""
+    found: list[str] = []
+    for part in (p.decode(errors="ignore") for p in parts):
+        if part:
+            if found and not found[-1][-1].isspace() and not part[0].isspace():
+                found.append(" ")
+            found.append(part)
+    return "".join(found)
+
+
 def without_repeats(documents: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
-                    keep: list[str] | None = None, most_segments: int = 20_000) -> DataFrame:
+                    keep: list[str] | None = None, most_segments: int = 20_000, as_text: bool = False) -> DataFrame:
     """Every row with its remaining bytes.
 
     A byte goes if a string of ``length`` bytes covers it that also starts
     anywhere else, in the same text or another; each is judged on the input.
     Columns: ``keep`` (only ``id_col`` if not given), n_bytes before,
     n_removed, n_spans (removed stretches) and ``remaining`` (binary, since a
-    cut may fall inside a character).  NULL texts count as empty.  Repeated
+    cut may fall inside a character; with ``as_text`` a string without such
+    characters, and with a blank between words that a cut would join).  NULL texts count as empty.  Repeated
     rows are copies of each other, so long ones lose everything.
     """
     keep = keep or [id_col]
@@ -291,13 +303,12 @@ def without_repeats(documents: DataFrame, length: int = 200, id_col: str = "doc_
                             spans += 1
                         at = max(at, stop)
                 left.append(data[at:])
-                rest = b"".join(left)
-                found.append((len(data), len(data) - len(rest), spans, rest))
-            columns = [pa.array(c, t) for c, t in zip(zip(*found), [pa.int64()] * 3 + [pa.binary()])]
+                found.append((len(data), len(data) - sum(map(len, left)), spans, _joined(left) if as_text else b"".join(left)))
+            columns = [pa.array(c, t) for c, t in zip(zip(*found), [pa.int64()] * 3 + [pa.string() if as_text else pa.binary()])]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["row", "n_bytes", "n_removed", "n_spans", "remaining"])
 
     kind = both.schema["row"].dataType.simpleString()
-    cleaned = both.mapInArrow(remove, f"row {kind}, n_bytes long, n_removed long, n_spans long, remaining binary")
+    cleaned = both.mapInArrow(remove, f"row {kind}, n_bytes long, n_removed long, n_spans long, remaining {'string' if as_text else 'binary'}")
     return cleaned.select("row.*", "n_bytes", "n_removed", "n_spans", "remaining")
 
 
