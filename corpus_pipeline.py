@@ -3,6 +3,10 @@
 Each stage gets the documents that the one before it kept, written as Parquet
 and read again, and returns them with the columns of ``documents``; the last
 one returns token ids and the text that they stand for.
+
+NULL, empty and very short texts fail the quality rules.  Repeated rows of one
+id stay together through the first two stages; then each is a copy of the
+other, so long ones lose their text.  ``documents`` may have further columns of any name.
 """
 
 from __future__ import annotations
@@ -29,15 +33,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of 200 bytes or more that occur elsewhere, with characters
-    that a cut has split; documents left without a word go."""
-    others = [c for c in docs.columns if c != "text"]
-    left = repeated_passages.without_repeats(docs, keep=others)
-    text = F.make_valid_utf8(F.col("remaining").cast("string"))
-    left = left.withColumn("text", F.when(F.col("n_removed") > 0, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text))
-    if "n_chars" in others:
-        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
+    """Cuts passages of 200 bytes or more that occur elsewhere; documents left without a word go."""
+    carried = docs.select(F.struct(*docs.columns).alias("carried"), "doc_id", "text")
+    left = repeated_passages.without_repeats(carried, keep=["carried"], as_text=True)
+    left = left.where((F.col("n_removed") == 0) | F.col("remaining").rlike(r"\S"))
+    new = {"text": F.col("remaining")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("remaining").cast(docs.schema["n_chars"].dataType)
+    return left.select(*[new.get(c, F.col("carried")[c]).alias(c) for c in docs.columns])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
