@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinesift.session import ensure_checkpoint_dir
+
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:
     """In- plus out-degree per vertex; parallel edges count, a self-loop twice."""
@@ -96,3 +98,35 @@ def merge_adjacency(records: DataFrame) -> DataFrame:
     return records.groupBy("id").agg(
         F.sort_array(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
         F.min("distance").alias("distance"))
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, steps: int = 5) -> DataFrame:
+    """``id`` and ``score`` of every vertex of ``edges`` (src, dst); the scores sum to 1.
+
+    Parallel edges count each time.  A vertex that no edge leaves gives its
+    score to all alike, which adds the same to every vertex; so the iteration
+    leaves that out, and the scores are scaled to 1 in the end.  It stops when
+    ``steps`` steps change no score by more than ``tolerance`` of it.
+    """
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    times = edges.groupBy("src", "dst").agg(F.count("*").alias("times")).checkpoint()
+    out = times.groupBy("src").agg(F.sum("times").alias("out"))
+    shares = times.join(out, "src").select("src", "dst", (damping * F.col("times") / F.col("out")).alias("share")).checkpoint()
+    # What each vertex gets over its edges; its score before scaling is 1 more.
+    got = shares.groupBy("dst").agg(F.sum("share").alias("got")).checkpoint()
+    while True:
+        new = got
+        for _ in range(steps):
+            given = shares.join(new.withColumnRenamed("dst", "src"), "src", "left")
+            new = given.groupBy("dst").agg(F.sum(F.col("share") * (1 + F.coalesce("got", F.lit(0.0)))).alias("got"))
+        new = new.checkpoint()
+        moved = new.join(got.withColumnRenamed("got", "before"), "dst").agg(
+            F.max(F.abs(F.col("got") - F.col("before")) / (1 + F.col("got")))).first()[0]
+        got = new
+        if moved is None or moved <= tolerance:
+            break
+    vertices = times.select(F.col("src").alias("dst")).union(times.select("dst")).distinct()
+    raw = vertices.join(got, "dst", "left").select(F.col("dst").alias("id"), (1 + F.coalesce("got", F.lit(0.0))).alias("raw")).checkpoint()
+    total = raw.agg(F.sum("raw")).first()[0]
+    return raw.select("id", (F.col("raw") / total).alias("score"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinesift.operators.graph import breadth_first, directions_into, vertices_with_default
+from cinesift.operators.graph import breadth_first, directions_into, page_rank, vertices_with_default
 from cinesift.operators.graph import vertex_degrees as degrees_of
 from cinesift.operators.relational import top_k
 from cinesift.sources.graph_text import adjacency_edges, vertex_names
@@ -148,3 +148,8 @@ FROM t"""
 
 
 DEGREES_OF_SEPARATION_SQL = degrees_of_separation_sql()
+
+
+def vertex_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vertex of the co-appearance graph with its PageRank."""
+    return page_rank(_edges(spark, tables_dir))

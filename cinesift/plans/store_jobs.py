@@ -66,12 +66,12 @@ WHERE occupation IS NOT NULL GROUP BY occupation"""
 def users_per_occupation(spark: SparkSession, tables_dir: str,
                          store_dir: str | None = None, jdbc_url: str | None = None,
                          table: str = "members", batch: int = STORE_BATCH) -> DataFrame:
-    """Store profiles keyed by user_id in batches of ``batch`` rows, read back
-    id and occupation only, and count members per occupation.
+    """Store profiles keyed by user_id, read back id and occupation only, and
+    count members per occupation.
 
     With ``jdbc_url`` the store is that database table, which must exist
-    with user_id as its primary key (batched inserts; the job never drops
-    it); a key that is there already fails the insert.  Otherwise it is a
+    with user_id as its primary key (inserts of ``batch`` rows; the job never
+    drops it); a key that is there already fails the insert.  Otherwise it is a
     keyed table on shared storage.
     """
     profiles = _profiles(spark, tables_dir)
@@ -98,10 +98,10 @@ def ratings_keyed_upsert(spark: SparkSession, tables_dir: str,
     the latest rating (then the greatest) survives; merging again changes
     nothing."""
     store = KeyedTable(spark, _folder(spark, store_dir, "rating-store"),
-                       ["user_id", "item_id"], RATING_SCHEMA)
+                       ["user_id", "item_id"], RATING_SCHEMA, order=["rated_at", "rating"], resolve=current_ratings)
     ratings = read_table(spark, tables_dir, "ratings").select("user_id", "item_id", "rating",
                                                               "rated_at")
-    return store.upsert(ratings, order=["rated_at", "rating"], resolve=current_ratings)
+    return store.upsert(ratings)
 
 
 RATING_WIDE_ROWS_SQL = """SELECT user_id, map_from_entries(list(struct_pack(

@@ -1,11 +1,10 @@
 """Stores that rows are written to and read back from.
 
-* ``KeyedTable`` - a table with a primary key on shared storage.  A merge
-  rewrites the table into a new version folder from the old version plus
-  the incoming rows, keeping one row per key (the incoming row, or the
-  greatest under an order), and then adds a commit record naming it.
-  Readers always see a whole version, a rerun of the same merge gives the
-  same content, and nothing is overwritten or deleted.
+* ``KeyedTable`` - a table with a primary key on shared storage, in buckets
+  by key.  A merge only appends the incoming rows to the buckets of their
+  keys; readers keep one row per key (the last merged, or the greatest
+  under an order).  Nothing is rewritten, and merging the same rows again
+  changes nothing a reader sees.
 * ``DocumentCollection`` - append-only JSON documents read back with a
   declared schema; appending twice stores every document twice.
 * ``jdbc_write`` / ``jdbc_read`` - batched writes to, and column-pruned
@@ -16,70 +15,64 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from cinesift.sources.files import path_exists
 
-from cinesift.sources.files import commit_version, current_version, new_version, path_exists
 
 class KeyedTable:
-    """A versioned Parquet table with a primary key."""
+    """A Parquet table with a primary key.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str],
-                 schema: StructType | str):
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
+    Of the rows of a key the greatest under ``order`` counts; of equal ones, or without an
+    order, the one merged last.  ``resolve`` replaces this choice, e.g. with
+    a hash aggregate that knows the columns.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | str,
+                 order: Sequence[str] = (), resolve: Callable[[DataFrame], DataFrame] | None = None, buckets: int = 16):
+        self.spark, self.path, self.key, self.order, self.resolve = spark, path, list(key), list(order), resolve
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.columns = [f.name for f in self.schema.fields]
+        self.buckets = buckets
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        if self.resolve:
+            return self.resolve(rows)
+        rest = [c for c in self.columns if c not in self.key and c not in self.order]
+        best = F.max(F.struct(*self.order, "_merge", *rest)).alias("_best")
+        return rows.groupBy(*self.key).agg(best).select(*self.key, *[F.col(f"_best.{c}").alias(c) for c in self.columns if c not in self.key])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+
+    def _rows(self) -> DataFrame:
+        held = StructType([*self.schema.fields, StructField("_merge", LongType()), StructField("_bucket", IntegerType())])
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], held)
+        return self.spark.read.schema(held).parquet(self.path)
 
     def read(self) -> DataFrame:
-        version = current_version(self.spark, self.path)
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(version)
-
-    def _greatest_row(self, rows: DataFrame, rank_by: Sequence[str]) -> DataFrame:
-        """One row per key: the greatest under ``rank_by``, then the whole row."""
-        columns = [f.name for f in self.schema.fields]
-        rest = [c for c in columns if c not in self.key and c not in rank_by]
-        best = F.max(F.struct(*rank_by, *rest)).alias("_best")
-        return rows.groupBy(*self.key).agg(best).select(
-            *self.key, *[F.col(f"_best.{c}").alias(c) for c in columns if c not in self.key])
-
-    def upsert(self, rows: DataFrame, order: Sequence[str] | None = None,
-               resolve: Callable[[DataFrame], DataFrame] | None = None,
-               rows_per_file: int | None = None) -> DataFrame:
-        """Merge ``rows`` in and return the table read back.
-
-        Without ``order`` an incoming row replaces the stored row of its key:
-        the stored table is only anti-joined with the incoming keys, never
-        aggregated (several incoming rows of one key keep the greatest).
-        With ``order``, stored and incoming rows of a key compete and the
-        greatest under ``order`` (then the whole row) survives, so merging the
-        same rows again changes nothing.  ``resolve`` replaces the generic
-        choice of one row per key, e.g. with a hash aggregate that knows the
-        columns.  ``rows_per_file`` caps each written file, as a batched
-        writer would.
-        """
-        columns = [f.name for f in self.schema.fields]
-        incoming = rows.select(*columns)
-        stored = self.read()
-        if order is None:
-            chosen = resolve(incoming) if resolve else self._greatest_row(
-                incoming, [c for c in columns if c not in self.key])
-            kept = stored.join(chosen.select(*self.key), self.key, "left_anti")
-            merged = kept.unionByName(chosen.select(*columns))
-        else:
-            candidates = stored.unionByName(incoming)
-            merged = resolve(candidates) if resolve else self._greatest_row(candidates, order)
-        version = new_version(self.path)
-        writer = merged.select(*columns).write
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(version)
-        commit_version(self.spark, self.path, version)
+        return self._one_per_key(self._rows()).select(*self.columns)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows of some keys; only their buckets are read."""
+        wanted = keys.select(*self.key).distinct().withColumn("_bucket", self._bucket())
+        return self._one_per_key(self._rows().join(wanted, [*self.key, "_bucket"], "left_semi")).select(*self.columns)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Adds one row per key of ``rows``; buckets without such a key get no file."""
+        stamped = rows.select(*self.columns, F.lit(time.time_ns()).alias("_merge"))
+        (self._one_per_key(stamped).select(*self.columns, F.lit(time.time_ns()).alias("_merge"), self._bucket().alias("_bucket"))
+         .repartition("_bucket").write.mode("append").partitionBy("_bucket").parquet(self.path))
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Merges ``rows`` and returns the table read back."""
+        self.merge(rows)
         return self.read()
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from cinesift.plans import store_jobs as stores
 from tests.helpers import assert_same_bag, assert_same_list, rows_of
 
@@ -42,14 +44,29 @@ def test_ratings_keyed_upsert_merges_again_unchanged(spark, sf001, duck001, scra
 def test_keyed_upsert_keeps_later_rating(spark, scratch):
     from cinesift.sources.stores import KeyedTable
     table = KeyedTable(spark, os.path.join(scratch, "kt"), ["user_id", "item_id"],
-                       stores.RATING_SCHEMA)
+                       stores.RATING_SCHEMA, order=["rated_at", "rating"])
     later = spark.createDataFrame([(1, 7, 5, 200)], stores.RATING_SCHEMA)
     earlier = spark.createDataFrame([(1, 7, 2, 100), (1, 8, 3, 100)], stores.RATING_SCHEMA)
-    table.upsert(later, order=["rated_at", "rating"])
-    got = rows_of(table.upsert(earlier, order=["rated_at", "rating"]))
+    table.upsert(later)
+    got = rows_of(table.upsert(earlier))
     assert sorted(got) == [(1, 7, 5, 200), (1, 8, 3, 100)]
 
 
+def test_merge_touches_only_buckets_with_new_rows(spark, scratch):
+    from cinesift.sources.stores import KeyedTable
+    table = KeyedTable(spark, os.path.join(scratch, "kt"), ["id"], "id BIGINT, name STRING", buckets=8)
+    files = lambda: {d: len(os.listdir(os.path.join(table.path, d))) for d in os.listdir(table.path) if d.startswith("_bucket")}
+    row = lambda i, name: spark.createDataFrame([(i, name)], "id BIGINT, name STRING")
+    table.merge(spark.range(200).select("id", F.lit("old").alias("name")))
+    before = files()
+    table.merge(row(7, "new"))
+    after = files()
+    assert len(before) == 8 and sum(after[d] != before[d] for d in before) == 1
+    table.merge(row(7, None))  # without an order, the last merge counts
+    assert rows_of(table.lookup(row(7, "").union(row(900, "")))) == [(7, None)]
+    assert table.read().count() == 200 and table.read().where("name = 'old'").count() == 199
+
+
 def test_rating_wide_rows(spark, sf001, duck001, scratch):
     got = rows_of(stores.rating_wide_rows(spark, sf001, table_dir=scratch))
     again = rows_of(stores.rating_wide_rows(spark, sf001, table_dir=scratch))
