@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.functions.dates import utc_hour
+from cinesift.functions.envelopes import whole_json
 from cinesift.functions.weblog import parse_access_log, request_url
 from cinesift.plans.weblog_reports import PARSED_LOG_CTE
 from cinesift.session import shared_folder
@@ -159,7 +160,7 @@ READING_SCHEMA = "msg_value STRING, device STRING, reading DOUBLE, ts TIMESTAMP,
 
 def reading_of(value: Column) -> tuple[Column, Column]:
     """Device and reading of a sensor message; both NULL unless it is one JSON object with a text and a number there."""
-    parsed = F.try_parse_json(value)
+    parsed = whole_json(value)
     kind = lambda path: F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
     good = (F.schema_of_variant(parsed).startswith("OBJECT") & (kind("$.device") == "STRING")
             & kind("$.reading").rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"))
