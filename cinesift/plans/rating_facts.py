@@ -1,13 +1,16 @@
-"""The rating log as a monthly fact table for further reports."""
+"""The rating log as tables for further reports: monthly facts, and the periods in which ratings held."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinesift.functions.dates import release_date
 from cinesift.operators.ratings import current_ratings
 from cinesift.session import shared_folder
+from cinesift.sources.stores import KeyedTable
 from cinesift.tables import read_table
 
 RATING_FACT_TABLE_SQL = """SELECT user_id, item_id, rating, to_timestamp(rated_at) AS rated_at,
@@ -49,3 +52,30 @@ def load_rating_facts(ratings: DataFrame, movies: DataFrame, members: DataFrame)
 def rating_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the rating log into the fact table and returns it."""
     return load_rating_facts(*[read_table(spark, tables_dir, name) for name in ("ratings", "movies", "members")])[0]
+
+
+RATING_HISTORY_SQL = """WITH once AS (SELECT user_id, item_id, rated_at, max(rating) AS rating FROM ratings GROUP BY ALL),
+changed AS (SELECT *, lag(rating) OVER (PARTITION BY user_id, item_id ORDER BY rated_at) AS before FROM once)
+SELECT user_id, item_id, rating, to_timestamp(rated_at) AS valid_from,
+  to_timestamp(lead(rated_at) OVER (PARTITION BY user_id, item_id ORDER BY rated_at)) AS valid_to
+FROM changed WHERE before IS NULL OR before <> rating"""
+
+
+def rating_periods(ratings: DataFrame) -> DataFrame:
+    """The periods in which each rating held, from one rating per user, film and moment."""
+    ordered = Window.partitionBy("user_id", "item_id").orderBy("rated_at")
+    changed = ratings.withColumn("before", F.lag("rating").over(ordered)).where("before IS NULL OR before <> rating")
+    return changed.select("user_id", "item_id", "rating", F.timestamp_seconds("rated_at").alias("valid_from"),
+                          F.timestamp_seconds(F.lead("rated_at").over(ordered)).alias("valid_to"))
+
+
+def rating_history(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Merges the rating log into a table of all ratings ever given and returns the period of each.
+
+    Parts of the log may come in any order or twice: a moment's rating is stored
+    once, the greatest counts, and periods follow from what is stored.
+    """
+    store = KeyedTable(spark, os.path.join(work_dir or shared_folder(spark, "rating-history"), "ratings"), ["user_id", "item_id", "rated_at"],
+                       "user_id BIGINT, item_id BIGINT, rated_at BIGINT, rating INT", order=["rating"],
+                       resolve=lambda rows: rows.groupBy("user_id", "item_id", "rated_at").agg(F.max("rating").alias("rating")))
+    return rating_periods(store.upsert(read_table(spark, tables_dir, "ratings")))

@@ -119,3 +119,15 @@ def test_renewed_rating_leaves_its_earlier_month(spark):
     assert load(log) == load(log) == [(1, 3, "2026-03", date(1930, 11, 4), None), (2, 4, "2026-03", None, None)]
     assert load([*log, (7, 1, 5, april)]) == [(1, 5, "2026-04", date(1930, 11, 4), None), (2, 4, "2026-03", None, None)]
     assert spark.table("rating_facts").where("rated_month = '2026-03'").count() == 1
+
+
+def test_rating_periods_from_parts_of_the_log(spark, tmp_path):
+    log = [(7, 1, 3, 1), (7, 1, 3, 2), (7, 1, 5, 3), (7, 1, 4, 3), (7, 1, 2, 4), (7, 2, 1, 9)]  # made up
+    second = lambda t: t and int(t.timestamp())
+    for number, order in enumerate(([4, 5, 0, 2], [1, 3], [1, 2, 3])):
+        folder = str(tmp_path / str(number))
+        rows = spark.createDataFrame([log[i] for i in order], "user_id BIGINT, item_id BIGINT, rating INT, rated_at BIGINT")
+        rows.write.parquet(os.path.join(folder, "ratings.parquet"))
+        found = rating_facts.rating_history(spark, folder, str(tmp_path / "work"))
+    assert sorted((r.item_id, r.rating, second(r.valid_from), second(r.valid_to)) for r in found.collect()) == [
+        (1, 2, 4, None), (1, 3, 1, 3), (1, 5, 3, 4), (2, 1, 9, None)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from cinesift.plans import people_reports as people
@@ -90,3 +92,12 @@ def test_added_reports_match_sql(spark, sf001, duck001):
         actual = rows_of(job(spark, sf001))
         assert actual
         assert_same_bag(actual, duck001.execute(sql).fetchall())
+
+
+def test_search_index_of_small_books(spark, tmp_path):
+    lines = [("a", 1, "The cat, the CAT."), ("a", 2, "cat_1 the"), ("b", 7, "the end"), ("c", 1, " ... ")]  # made up
+    spark.createDataFrame(lines, "file STRING, line_no INT, value STRING").write.parquet(str(tmp_path / "book_lines.parquet"))
+    found = {(r.word, r.file): (r.n, r.n_lines, r.first_line, round(r.weight, 6)) for r in words.book_search_index(spark, str(tmp_path)).collect()}
+    once = lambda n, size: round(n / size * math.log(2), 6)
+    assert found == {("the", "a"): (3, 2, 1, 0.0), ("cat", "a"): (2, 1, 1, once(2, 6)), ("cat_1", "a"): (1, 1, 2, once(1, 6)),
+                     ("the", "b"): (1, 1, 7, 0.0), ("end", "b"): (1, 1, 7, once(1, 2))}
