@@ -20,6 +20,7 @@ from cinesift.functions.envelopes import envelope_payload, wrap_string
 from cinesift.session import shared_folder
 from cinesift.sources.files import path_exists, read_small_text, write_small_text
 from cinesift.sources.topics import TopicLog
+from cinesift.streaming.feeds import records as topic_records
 from cinesift.streaming.sources import (RECORD_SCHEMA, STAMPED_LINE_SCHEMA,
                                         parquet_stream)
 from cinesift.tables import read_table, table_path
@@ -67,14 +68,22 @@ FROM topic_records"""
 
 def topic_subscribe(spark: SparkSession, tables_dir: str,
                     topics: Sequence[str] | None = None, start: str = "earliest",
-                    work_dir: str | None = None) -> DataFrame:
-    """Subscribe to ``topics`` (all when None) of the record archive and write every record
+                    work_dir: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
+    """Subscribe to ``topics`` (all when None) of the record archive, or of live
+    servers, which need the topics' names, and write every record
     through a checkpointed stream; the checkpoint takes the place of
     consumer-group offsets.  With ``start='latest'`` only records that
     arrive after the first run began are taken."""
     work = _work(spark, work_dir, "subscribe")
-    stream = parquet_stream(spark, table_path(tables_dir, "topic_records"), RECORD_SCHEMA)
-    if start == "latest":
+    if start not in ("earliest", "latest"):
+        raise ValueError("start must be 'earliest' or 'latest'")
+    if bootstrap_servers:
+        if not topics:
+            raise ValueError("live servers need the names of the topics")
+        stream = TopicLog(spark, bootstrap_servers=bootstrap_servers).read_stream(",".join(topics), start)
+    else:
+        stream = parquet_stream(spark, table_path(tables_dir, "topic_records"), RECORD_SCHEMA)
+    if start == "latest" and not bootstrap_servers:
         marker = os.path.join(work, "started_at.json")
         text = read_small_text(spark, marker)
         if text is None:
@@ -83,8 +92,6 @@ def topic_subscribe(spark: SparkSession, tables_dir: str,
         began = dt.datetime.fromisoformat(json.loads(text)["started_at"])
         stream = stream.filter(F.col("_metadata.file_modification_time")
                                > F.lit(began))
-    elif start != "earliest":
-        raise ValueError("start must be 'earliest' or 'latest'")
     if topics is not None:
         stream = stream.filter(F.col("topic").isin(list(topics)))
     chosen = stream.select(
@@ -105,14 +112,13 @@ WHERE topic = 'audit_trail' AND json_valid(msg_value)
 
 
 def topic_to_files(spark: SparkSession, tables_dir: str, topic: str = "audit_trail",
-                   work_dir: str | None = None) -> DataFrame:
+                   work_dir: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
     """Append the payload of each enveloped record of ``topic`` to text files;
     records that are not envelopes go to a reject table.  Returns the lines
     of the text files."""
     work = _work(spark, work_dir, "topic-to-files")
     lines_dir, rejects_dir = os.path.join(work, "lines"), os.path.join(work, "rejects")
-    stream = parquet_stream(spark, table_path(tables_dir, "topic_records"), RECORD_SCHEMA)
-    records = stream.filter(F.col("topic") == topic).select(
+    records = topic_records(spark, tables_dir, [topic], bootstrap_servers).select(
         "topic", "part_id", "log_offset", envelope_payload(F.col("msg_value")).alias("payload"))
     # Two file sinks over the same records, each with its own checkpoint:
     # payload lines to text files, everything else to the reject table.
