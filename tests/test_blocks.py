@@ -10,7 +10,7 @@ from cinesift.functions.text import array_head_tail, clean_text, split_fields
 from cinesift.operators.graph import join_frontier, merge_adjacency, vertices_with_default
 from cinesift.operators.relational import (count_rows, filter_having, join_self_pairs,
                                            limit_rows)
-from cinesift.sources.catalog import replace_view, save_sorted, sql_over_view
+from cinesift.sources.catalog import read_sorted, replace_view, save_sorted, sql_over_view
 from tests.helpers import rows_of
 
 
@@ -60,8 +60,9 @@ def test_views_and_sorted_save(spark, scratch):
     assert rows_of(spark.table("blocks_view2")) == [(2, "b")]
     out = os.path.join(scratch, "sorted")
     save_sorted(df, ["id"], out)
-    lines = [r[0] for r in spark.read.text(out).collect()]
-    assert sorted(lines) == ["1,a", "2,b"]
+    assert sorted(rows_of(read_sorted(spark, out, "id INT, v STRING")))[0][:2] == (1, "a")
+    names = sorted(n for n in os.listdir(out) if n.startswith("part-"))
+    assert "".join(open(os.path.join(out, n), encoding="utf-8").read() for n in names) == "1,a\n2,b\n"
 
 
 def test_command_line_requires_job_arguments(capsys):

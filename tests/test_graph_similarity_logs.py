@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -32,6 +33,23 @@ def test_matches_sql(spark, sf001, duck001, job, sql):
     assert_same_bag(actual, expected)
 
 
+def test_similarity_export_is_in_key_order_over_all_files(spark, sf001, duck001, scratch):
+    adaptive = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(adaptive, "false")
+    try:
+        got = rows_of(sim.item_similarity_export(spark, sf001, work_dir=scratch))
+    finally:
+        spark.conf.set(adaptive, "true")
+    assert_same_bag([r[:4] for r in got], duck001.execute(sim.ITEM_SIMILARITY_SQL).fetchall())
+    files = sorted(n for n in os.listdir(os.path.join(scratch, "pairs")) if n.startswith("part-"))
+    saved = []
+    for place, name in enumerate(files, 1):
+        with open(os.path.join(scratch, "pairs", name), encoding="utf-8") as lines:
+            saved += [(*map(int, line.split(",")[:2]), place) for line in lines]
+    assert len(files) > 1 and saved == sorted(saved)
+    assert sorted((a, b, place) for a, b, _, _, place in got) == saved
+
+
 def test_most_connected(spark, sf001, duck001):
     assert_same_list(rows_of(graph.most_connected(spark, sf001)),
                      duck001.execute(graph.MOST_CONNECTED_SQL).fetchall())
