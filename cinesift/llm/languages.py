@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,117 +23,136 @@ from cinesift.llm.texts import slices
 from cinesift.tables import read_table
 
 UNKNOWN = "und"
+ORDERS = 4  # contexts of 0 to 3 bytes
+PIECE = 1 << 20  # characters of a text that are in work at once
 # Lower-case letters and bytes above ASCII stay; everything else is a blank.
-_BYTES = np.array([b if chr(b).isalpha() and b < 128 or b >= 128 else 32 for b in range(256)], np.uint8)
-_BLANKS = np.full(3, 32, np.uint8)
+_BYTES = np.array([b if chr(b).isalpha() and b < 128 or b >= 128 else 32 for b in range(256)], np.int64)
+_BLANKS = np.full(3, 32, np.int64)
 
 
-def _normalized(text: str) -> np.ndarray:
-    """The bytes of a text in lower case, runs of other signs as one blank, after three blanks."""
-    data = _BYTES[np.frombuffer(text.lower().encode(), np.uint8)]
-    return np.concatenate([_BLANKS, data[np.diff(data, prepend=0).astype(bool) | (data != 32)]])
+def _runs(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Every byte of the texts with the three before it, as one number.
+
+    Texts are in lower case, with one blank for each run of other signs, and
+    three blanks come before them.  They come in groups of about ``PIECE``
+    bytes: the numbers of the texts, the place where each begins, and the runs.
+    """
+    owners, parts, size = [], [], 0
+    for k, text in enumerate(texts):
+        before = _BLANKS
+        for at in range(0, len(text), PIECE):
+            new = _BYTES[np.frombuffer(text[at:at + PIECE].lower().encode(), np.uint8)]
+            new = new[(new != 32) | (np.concatenate([before[-1:], new[:-1]]) != 32)]
+            data = np.concatenate([before, new])
+            before = data[-3:]
+            if len(new):
+                owners.append(k)
+                parts.append(data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | new)
+                size += len(new)
+            if size >= PIECE:
+                yield np.array(owners), np.cumsum([0, *map(len, parts[:-1])]), np.concatenate(parts)
+                owners, parts, size = [], [], 0
+    if parts:
+        yield np.array(owners), np.cumsum([0, *map(len, parts[:-1])]), np.concatenate(parts)
 
 
 @dataclass(frozen=True)
 class ContextTrees:
-    """Code lengths of all languages, by context and next byte."""
+    """Code lengths of what each language has seen, and nothing else.
+
+    ``seen`` and ``escapes`` have a pair of arrays for each length of context: sorted
+    keys (run or context, then language) and bits.
+    """
 
     languages: list[str]
-    symbol: np.ndarray  # byte -> number of the byte in training, 0 for bytes never seen
-    state: np.ndarray  # last three numbers -> longest known context
-    bits: np.ndarray  # (context, next number) -> bits in each language
+    seen: list[tuple[np.ndarray, np.ndarray]]
+    escapes: list[tuple[np.ndarray, np.ndarray]]
+
+    def _entries(self, table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place in ``wanted``, language, bits) of all entries of the wanted runs or contexts."""
+        keys, bits = table
+        n = len(self.languages)
+        first = np.searchsorted(keys, wanted * n)
+        times = np.searchsorted(keys, wanted * n + n) - first
+        at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+        return np.repeat(np.arange(len(wanted)), times), keys[at] % n, bits[at]
+
+    def bits(self, runs: np.ndarray) -> np.ndarray:
+        """Bits that each language needs for the last byte of each run after the others."""
+        found = np.full((len(runs), len(self.languages)), 8.0)  # before any context, all bytes are alike
+        for order in range(ORDERS):
+            run = runs & (1 << 8 * (order + 1)) - 1
+            row, language, bits = self._entries(self.escapes[order], run >> 8)
+            found[row, language] += bits
+            row, language, bits = self._entries(self.seen[order], run)
+            found[row, language] = bits
+        return found
 
     def code_lengths(self, texts: list[str]) -> np.ndarray:
         """Bits that each language needs for each text."""
-        if not texts:
-            return np.zeros((0, len(self.languages)))
-        parts = [_normalized(t) for t in texts]
-        starts = np.cumsum([0, *map(len, parts[:-1])])
-        data = self.symbol[np.concatenate([*parts, _BLANKS])]
-        size = int(self.symbol.max()) + 1
-        context = self.state[(data[:-3] * size + data[1:-2]) * size + data[2:-1]]
-        bits = self.bits[context * size + data[3:]]
-        inside = np.ones(len(bits), bool)  # the last three places of a text look into the next one
-        ends = np.append(starts[1:], len(bits))
-        for back in (1, 2, 3):
-            inside[ends - back] = False
-        bits[~inside] = 0
-        return np.add.reduceat(bits, starts, axis=0, dtype=np.float64)
-
-
-def _grams(texts: DataFrame) -> pd.DataFrame:
-    """How often each run of four normalized bytes occurs in each language."""
+        lengths = np.zeros((len(texts), len(self.languages)))
+        for owners, starts, runs in _runs(texts):
+            distinct, at = np.unique(runs, return_inverse=True)
+            for language, bits in enumerate(self.bits(distinct).T):
+                np.add.at(lengths[:, language], owners, np.add.reduceat(np.ascontiguousarray(bits)[at], starts))
+        return lengths
+
+
+def _counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language number, run and frequency of all runs in (language, text)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
-            table = pd.DataFrame({"lang": batch.column(0).to_pylist(), "text": batch.column(1).to_pylist()})
-            for lang, group in table.groupby("lang"):
-                data = np.concatenate([*map(_normalized, group["text"]), _BLANKS]).astype(np.int64)
-                runs = ((data[:-3] * 256 + data[1:-2]) * 256 + data[2:-1]) * 256 + data[3:]
-                found, times = np.unique(runs, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "gram": found, "n": times.astype(np.int64)})
+            languages = batch.column(0).to_numpy()
+            for owners, starts, runs in _runs(batch.column(1).to_pylist()):
+                of = np.repeat(languages[owners].astype(np.int64), np.diff(starts, append=len(runs)))
+                found, times = np.unique(of << 32 | runs, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"run": found, "n": times.astype(np.int64)})
 
-    return (texts.mapInArrow(count, "lang string, gram long, n long")
-            .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+    total = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    run = total["run"].to_numpy()
+    return run >> 32, run & (1 << 32) - 1, total["n"].to_numpy()
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-        sample_per_language: int = 1500, most_contexts: int = 40_000) -> ContextTrees | None:
+        sample_per_language: int = 1500) -> ContextTrees | None:
     """Context trees from about ``sample_per_language`` texts of each language.
 
-    The sample is drawn by a hash of the id, so a rerun draws the same texts.  At most ``most_contexts``
-    contexts of three bytes are kept, the most frequent first; the others
-    count through their shorter contexts.  Rows without text, language or id
-    teach nothing; without any other row the result is None.
+    The sample is drawn by a hash of the id, so a rerun draws the same texts; all that it holds
+    counts.  Rows without a letter, language or id teach nothing; without any other row the result is None.
     """
-    known = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sizes = known.where("lang is not null and id is not null").groupBy("lang").count().collect()
+    known = (labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+             .where(F.col("id").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return None
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, sample_per_language / r["count"]))])
+    languages = sorted(sizes)
+    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample_per_language / sizes[lang]))])
+    number = F.create_map(*[F.lit(x) for k, lang in enumerate(languages) for x in (lang, k)])
     drawn = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000
-    grams = _grams(known.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & drawn).select("lang", "text"))
-    return _trees(grams, most_contexts) if len(grams) else None
-
-
-def _trees(grams: pd.DataFrame, most_contexts: int) -> ContextTrees:
-    languages = sorted(grams["lang"].unique())
-    runs = np.stack([grams["gram"].to_numpy() >> s & 255 for s in (24, 16, 8, 0)])
-    seen = np.unique(runs)
-    symbol = np.zeros(256, np.int64)
-    symbol[seen] = np.arange(1, len(seen) + 1)
-    runs, size = symbol[runs], len(seen) + 1
-    lang, times = np.searchsorted(languages, grams["lang"].to_numpy().astype(str)), grams["n"].to_numpy()
-
-    state = np.zeros(size ** 3, np.int32)
-    tables = [np.full((1, len(languages), size), 1 / size)]  # before any context, all bytes are alike
-    where, rows = np.zeros(1, np.int64), 0  # where: contexts of the order below -> place in its table
-    places = np.zeros(size ** 3, np.int64)
-    for order in range(4):
-        code = np.zeros(len(lang), np.int64)
-        for back in range(order, 0, -1):
-            code = code * size + runs[3 - back]
-        contexts, at, = np.unique(code, return_inverse=True)
-        if order == 3 and len(contexts) > most_contexts:
-            often = np.sort(np.argsort(-np.bincount(at, times), kind="stable")[:most_contexts])
-            keep = np.isin(at, often)
-            contexts, at = contexts[often], np.searchsorted(often, at)
+    return context_trees(languages, *_counts(known.where(drawn).select(F.element_at(number, F.col("lang")).alias("lang"), "text")))
+
+
+def context_trees(languages: list[str], language: np.ndarray, run: np.ndarray, times: np.ndarray) -> ContextTrees:
+    """Code lengths from how often each language has each run of four bytes."""
+    n, seen, escapes = len(languages), [], []
+    keys, share = np.zeros(0, np.int64), np.zeros(0)
+    for order in range(ORDERS):
+        shorter, shorter_share = keys, share
+        keys, at = np.unique((run & (1 << 8 * (order + 1)) - 1) * n + language, return_inverse=True)
+        count = np.bincount(at, times)
+        contexts, at = np.unique((keys // n >> 8) * n + keys % n, return_inverse=True)
+        distinct, total = np.bincount(at), np.bincount(at, count)
+        share = count / (total + distinct)[at]
+        # What is seen after a context is seen after the shorter one too; its share there is not needed again.
+        if order:
+            below = shorter_share[np.searchsorted(shorter, (keys // n & (1 << 8 * order) - 1) * n + keys % n)]
         else:
-            keep = np.ones(len(at), bool)
-        counts = np.zeros((len(contexts), len(languages), size))
-        np.add.at(counts, (at[keep], lang[keep], runs[3][keep]), times[keep])
-        lower = tables[-1][where[contexts % size ** max(order - 1, 0)] if order else np.zeros(1, np.int64)]
-        total, distinct = counts.sum(2, keepdims=True), (counts > 0).sum(2, keepdims=True)
-        new = np.where(counts > 0, 0, lower)
-        escape = distinct / np.maximum(total + distinct, 1) / np.maximum(new.sum(2, keepdims=True), 1e-12)
-        tables.append(np.where(total > 0, np.where(counts > 0, counts / np.maximum(total + distinct, 1), new * escape), lower))
-        where = np.full(size ** order, -1)
-        where[contexts] = np.arange(len(contexts))
-        found = where[np.arange(size ** 3) % size ** order]
-        places = np.where(found >= 0, found + rows, places)
-        rows += len(contexts)
-    state[:] = places
-    bits = -np.log2(np.maximum(np.concatenate(tables[1:]), 1e-12))
-    return ContextTrees(languages, symbol, state, bits.transpose(0, 2, 1).reshape(-1, len(languages)).astype(np.float32))
+            below = np.full(len(keys), 1 / 256)
+        # Some bytes, such as capitals, never occur, so a part is always left.
+        left = 1 - np.bincount(at, below)
+        seen.append((keys, -np.log2(share)))
+        escapes.append((contexts, -np.log2(distinct / (total + distinct) / left)))
+    return ContextTrees(languages, seen, escapes)
 
 
 def predict(documents: DataFrame, trees: ContextTrees | None, keep: list[str],
