@@ -1,7 +1,8 @@
 """Main text of web pages by tag-path ratios.
 
 Text of one kind sits at the same path of tags: the paragraphs of an article
-share one, the links of a menu another.  For each path the mean text length
+share one, the links of a menu another.  Classes of the elements around a
+block count as part of its path, so columns and boxes differ.  For each path the mean text length
 (without links) and the mean number of punctuation marks of its blocks are
 taken, smoothed along the page and multiplied; paths above the page's
 deviation are content.  Blocks between them that share their container,
@@ -39,6 +40,9 @@ APART_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "cookie-consent cookie-notice main-menu main-nav main-navigation nav-links nav-menu newsletter-signup "
                   "page-footer post-navigation related-articles related-posts share-buttons site-footer site-header "
                   "social-links social-share widget-area".split())
+# Words that set a part of a page apart within longer names too, such as "user-reviews", but not in "with-comments".
+APART_WORDS = set("advert adverts comments consent cookie cookies gdpr newsletter replies responses reviews sidebar sponsored".split())
+ABOUT_OTHERS = {"has", "no", "with", "without"}
 # Elements that no name sets apart.
 NEVER_APART = {"html", "body", "main", "article"}
 LARGE = 0.1  # share of a page's text
@@ -48,6 +52,11 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 MARKS = re.compile(r"[.,;:!?…。，、！？؟।]")
 
 
+def _sets_apart(name: str) -> bool:
+    words = set(name.split("-"))
+    return name in APART_NAMES or not words.isdisjoint(APART_WORDS) and words.isdisjoint(ABOUT_OTHERS)
+
+
 class _Blocks(HTMLParser):
     """Collects blocks as [path, containers, text parts, length of link text]."""
 
@@ -56,6 +65,7 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, apart
         self.blocks: list[list] = []
         self.elements: list[str] = []
+        self.classes: list[str] = []
         self.named: set[int] = set()  # elements that their names set apart
         self.links = 0
         self.fresh = True
@@ -68,7 +78,7 @@ class _Blocks(HTMLParser):
             self.fresh |= tag == "hr"
             return
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("_", "-").split()}
-        named = tag not in NEVER_APART and not names.isdisjoint(APART_NAMES)
+        named = tag not in NEVER_APART and any(map(_sets_apart, names))
         inside = any(t in ("article", "main") for t, _, _ in self.open)
         apart = tag in APART or named and tag in INLINE or tag == "header" and not inside
         if tag in INLINE and not apart:
@@ -85,6 +95,7 @@ class _Blocks(HTMLParser):
         if named:
             self.named.add(len(self.elements))
         self.elements.append(tag)
+        self.classes.append(dict(attrs).get("class") or "")
         self.open.append((tag, len(self.elements) - 1, apart or bool(self.open) and self.open[-1][2]))
 
     def handle_endtag(self, tag: str) -> None:
@@ -102,7 +113,8 @@ class _Blocks(HTMLParser):
         if self.fresh or not self.blocks:
             if data.isspace():
                 return
-            self.blocks.append([tuple(t for t, _, _ in self.open), tuple(n for _, n, _ in self.open), [], 0])
+            around = tuple((t, self.classes[n]) for t, n, _ in self.open[:-1])
+            self.blocks.append([(*around, *(t for t, _, _ in self.open[-1:])), tuple(n for _, n, _ in self.open), [], 0])
             self.fresh = False
         self.blocks[-1][2].append(data)
         self.blocks[-1][3] += self.links * len(data)
@@ -150,7 +162,8 @@ def main_text(html: str) -> str:
     score = _smooth(lengths) * (1 + _smooth(marks))
     kept = {path: max(score[at]) for path, at in by_path.items() if lengths[at[0]] > 0}
     least = min(score.std(), max(kept.values(), default=0.0))
-    content = [k for path, value in kept.items() if value >= least for k in by_path[path]]
+    paths = {path for path, value in kept.items() if value >= least}
+    content = [k for k, block in enumerate(blocks) if block[0] in paths]
     if not content:
         return ""
     # The container: an article or main element with most of that text, or else what all of it shares.
@@ -164,8 +177,8 @@ def main_text(html: str) -> str:
         container = max(named, key=lambda n: (held[n], n))
     else:
         container = max((n for n in held if held[n] == total), default=None)
-    return " ".join(text for _, inside, text, links in blocks
-                    if (container is None or container in inside) and (named or links * 2 < len(text)))
+    return " ".join(text for path, inside, text, links in blocks
+                    if (container is None or container in inside) and (named or path in paths or links * 2 < len(text)))
 
 
 def extract_main_text(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:
