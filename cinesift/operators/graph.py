@@ -130,3 +130,27 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
     raw = vertices.join(got, "dst", "left").select(F.col("dst").alias("id"), (1 + F.coalesce("got", F.lit(0.0))).alias("raw")).checkpoint()
     total = raw.agg(F.sum("raw")).first()[0]
     return raw.select("id", (F.col("raw") / total).alias("score"))
+
+
+def clustering(edges: DataFrame) -> DataFrame:
+    """(id, neighbours, triangles, density): how closely each vertex's neighbours are linked.
+
+    Links have no direction; repeated edges make one, self-loops none.  Every
+    triangle is looked for from its corner of least degree only, from where few
+    links lead on, so a vertex linked with very many others starts hardly any search.
+    """
+    links = (edges.where("src <> dst")
+             .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint())
+    degrees = (links.select(F.explode(F.array("a", "b")).alias("id"))
+               .groupBy("id").agg(F.count(F.lit(1)).alias("neighbours")))
+    placed = (links.join(degrees.select(F.col("id").alias("a"), F.col("neighbours").alias("da")), "a")
+              .join(degrees.select(F.col("id").alias("b"), F.col("neighbours").alias("db")), "b"))
+    first = F.col("da") <= F.col("db")  # equal degrees go by id, and a is the smaller one
+    onward = placed.select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("start"),
+                           F.when(first, F.col("b")).otherwise(F.col("a")).alias("a")).checkpoint()
+    corners = onward.join(onward.withColumnRenamed("a", "b"), "start").where("a < b").join(links, ["a", "b"])
+    triangles = (corners.select(F.explode(F.array("start", "a", "b")).alias("id"))
+                 .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
+    n, found = F.col("neighbours"), F.coalesce("triangles", F.lit(0))
+    return degrees.join(triangles, "id", "left").select(
+        "id", "neighbours", found.alias("triangles"), F.when(n > 1, found / (n * (n - 1) / 2)).alias("density"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinesift.operators.graph import breadth_first, directions_into, page_rank, vertices_with_default
+from cinesift.operators.graph import breadth_first, clustering, directions_into, page_rank, vertices_with_default
 from cinesift.operators.graph import vertex_degrees as degrees_of
 from cinesift.operators.relational import top_k
 from cinesift.sources.graph_text import adjacency_edges, vertex_names
@@ -68,6 +68,21 @@ def vertex_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degrees_of(_edges(spark, tables_dir))
 
 
+VERTEX_CLUSTERING_SQL = f"""WITH {EDGES_CTE},
+links AS (SELECT src AS id, dst AS other FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+degrees AS (SELECT id, count(*) AS neighbours FROM links GROUP BY id),
+found AS (SELECT x.id, count(*) AS triangles FROM links x JOIN links y ON x.id = y.id AND x.other < y.other
+          JOIN links z ON z.id = x.other AND z.other = y.other GROUP BY x.id)
+SELECT id, neighbours, coalesce(triangles, 0) AS triangles,
+  CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS density
+FROM degrees LEFT JOIN found USING (id)"""
+
+
+def vertex_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the partners of each vertex are linked: members of a team, or loose acquaintances."""
+    return clustering(_edges(spark, tables_dir))
+
+
 MOST_CONNECTED_SQL = f"""WITH {EDGES_CTE}, {NAMES_CTE},
 degrees AS (SELECT id, count(*) AS degree FROM (
   SELECT src AS id FROM edges UNION ALL SELECT dst AS id FROM edges) ends GROUP BY id)

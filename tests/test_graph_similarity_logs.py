@@ -7,16 +7,19 @@ from collections import Counter
 
 import pytest
 
+from cinesift.operators.graph import clustering
 from cinesift.plans import graph_reports as graph
 from cinesift.plans import similarity_reports as sim
 from cinesift.plans import topic_reports as topics
 from cinesift.plans import weblog_reports as weblog
+from cinesift.sources.graph_text import adjacency_edges
 from tests.helpers import assert_same_bag, assert_same_list, rows_of
 
 UNORDERED = [
     (graph.parse_adjacency, graph.PARSE_ADJACENCY_SQL),
     (graph.parse_vertex_names, graph.PARSE_VERTEX_NAMES_SQL),
     (graph.vertex_degrees, graph.VERTEX_DEGREES_SQL),
+    (graph.vertex_clustering, graph.VERTEX_CLUSTERING_SQL),
     (sim.item_similarity, sim.ITEM_SIMILARITY_SQL),
     (weblog.access_log_table, weblog.ACCESS_LOG_TABLE_SQL),
     (weblog.request_urls, weblog.REQUEST_URLS_SQL),
@@ -50,6 +53,13 @@ def test_similarity_export_is_in_key_order_over_all_files(spark, sf001, duck001,
     assert sorted((a, b, place) for a, b, _, _, place in got) == saved
 
 
+def test_clustering_of_a_small_graph(spark):
+    lines = spark.createDataFrame([("1 2 3",), ("2 3 1",), ("3 4 3",), ("5 5",)], "line STRING")
+    found = clustering(adjacency_edges(lines))
+    assert sorted(rows_of(found)) == [(1, 2, 1, 1.0), (2, 2, 1, 1.0), (3, 3, 1, pytest.approx(1 / 3)), (4, 1, 0, None)]
+    assert rows_of(clustering(adjacency_edges(lines.limit(0)))) == []
+
+
 def test_most_connected(spark, sf001, duck001):
     assert_same_list(rows_of(graph.most_connected(spark, sf001)),
                      duck001.execute(graph.MOST_CONNECTED_SQL).fetchall())
