@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from cinesift.operators.graph import clustering
+from cinesift.operators.similarity import pair_similarity
 from cinesift.plans import graph_reports as graph
 from cinesift.plans import similarity_reports as sim
 from cinesift.plans import topic_reports as topics
@@ -53,6 +54,14 @@ def test_similarity_export_is_in_key_order_over_all_files(spark, sf001, duck001,
     assert sorted((a, b, place) for a, b, _, _, place in got) == saved
 
 
+def test_film_pairs_are_sorted_without_a_shuffle(spark):
+    current = spark.createDataFrame([(1, 1, 3), (1, 2, 4), (2, 2, 3), (2, 1, 4), (3, 1, 5), (None, 1, 5)], "user_id BIGINT, item_id BIGINT, rating INT")
+    pairs = pair_similarity(current).orderBy("item_a", "item_b")
+    assert rows_of(pairs) == [(1, 2, pytest.approx(0.96), 2)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("posexplode")]
+
+
 def test_clustering_of_a_small_graph(spark):
     lines = spark.createDataFrame([("1 2 3",), ("2 3 1",), ("3 4 3",), ("5 5",)], "line STRING")
     found = clustering(adjacency_edges(lines))
