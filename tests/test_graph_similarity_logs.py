@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pytest
 
+from cinesift.operators import similarity
 from cinesift.operators.graph import clustering
-from cinesift.operators.similarity import pair_similarity
 from cinesift.plans import graph_reports as graph
 from cinesift.plans import similarity_reports as sim
 from cinesift.plans import topic_reports as topics
@@ -56,12 +57,21 @@ def test_similarity_export_is_in_key_order_over_all_files(spark, sf001, duck001,
 
 def test_film_pairs_are_sorted_without_a_shuffle(spark):
     current = spark.createDataFrame([(1, 1, 3), (1, 2, 4), (2, 2, 3), (2, 1, 4), (3, 1, 5), (None, 1, 5)], "user_id BIGINT, item_id BIGINT, rating INT")
-    pairs = pair_similarity(current).orderBy("item_a", "item_b")
+    pairs = similarity.pair_similarity(current).orderBy("item_a", "item_b")
     assert rows_of(pairs) == [(1, 2, pytest.approx(0.96), 2)]
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("posexplode")]
 
 
+def test_ranges_of_films_follow_the_co_ratings(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CO_RATINGS", 10)
+    current = spark.range(400).selectExpr("id div 20 AS user_id", "id % 20 AS item_id", "3 AS rating")
+    pairs = similarity.pair_similarity(current)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"rangepartitioning\(item_a#\w+ ASC NULLS FIRST, (\d+)\)", plan)[1] == "380"
+    assert pairs.where("support = 20").count() == 190
+
+
 def test_clustering_of_a_small_graph(spark):
     lines = spark.createDataFrame([("1 2 3",), ("2 3 1",), ("3 4 3",), ("5 5",)], "line STRING")
     found = clustering(adjacency_edges(lines))
