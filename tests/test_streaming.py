@@ -107,6 +107,18 @@ def test_window_edges(spark, scratch):
     assert got[t0 + dt.timedelta(seconds=300)] == 1
 
 
+def test_windows_of_all_keys_come_in_order_of_time(spark):
+    """So that files of the result repeat the same starts and stay small."""
+    from cinesift.streaming.windows import PIECE, windows_from_panes
+    panes = spark.range(60).selectExpr("CAST(id % 20 AS STRING) AS key", "id div 20 * 1000 + id AS pane", "id + 1 AS c")
+    windows = windows_from_panes(panes, 300, 1)
+    got = rows_of(windows.select(F.spark_partition_id(), F.floor(F.unix_seconds("window_start") / PIECE), "n"))
+    assert len(got) == 60 * 300 and sum(r[2] for r in got) == 300 * 61 * 30
+    for part in {r[0] for r in got}:
+        places = [r[1] for r in got if r[0] == part]
+        assert places == sorted(places)
+
+
 def test_spool_text_stream_stamps_lines(spark, scratch):
     from cinesift.streaming.sources import spool_text_stream
     spool = os.path.join(scratch, "spool")
