@@ -119,6 +119,16 @@ def test_windows_of_all_keys_come_in_order_of_time(spark):
         assert places == sorted(places)
 
 
+def test_sliding_counts_come_in_order_of_time(spark, sf0001, scratch):
+    from cinesift.streaming.windows import PIECE
+    counts = jobs.url_sliding_counts(spark, sf0001, size=3600, slide=60, work_dir=scratch)
+    got = rows_of(counts.select(F.spark_partition_id(), F.floor(F.unix_seconds("window_start") / (60 * PIECE))))
+    assert got
+    for part in {r[0] for r in got}:
+        places = [r[1] for r in got if r[0] == part]
+        assert places == sorted(places)
+
+
 def test_spool_text_stream_stamps_lines(spark, scratch):
     from cinesift.streaming.sources import spool_text_stream
     spool = os.path.join(scratch, "spool")
