@@ -119,6 +119,15 @@ def test_windows_of_all_keys_come_in_order_of_time(spark):
         assert places == sorted(places)
 
 
+def test_windows_of_one_time_come_together(spark):
+    """So that a file of the result holds few different starts."""
+    from cinesift.streaming.windows import windows_from_panes
+    panes = spark.range(400).selectExpr("CAST(id % 20 AS STRING) AS key", "id div 20 * 500 + id % 20 AS pane", "id + 1 AS c")
+    windows = windows_from_panes(panes, 300, 1).withColumn("task", F.spark_partition_id())
+    tasks = windows.groupBy("window_start").agg(F.count_distinct("task").alias("n")).groupBy("n").count()
+    assert rows_of(tasks) == [(1, 20 * 319)]
+
+
 def test_sliding_counts_come_in_order_of_time(spark, sf0001, scratch):
     from cinesift.streaming.windows import PIECE
     counts = jobs.url_sliding_counts(spark, sf0001, size=3600, slide=60, work_dir=scratch)
