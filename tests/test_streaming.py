@@ -128,6 +128,22 @@ def test_windows_of_one_time_come_together(spark):
     assert rows_of(tasks) == [(1, 20 * 319)]
 
 
+def test_only_counts_near_the_top_are_spelled_out_for_a_ranking(spark):
+    """Rankings stay the same, ties and thinly used times included."""
+    from cinesift.streaming.windows import rank_windows, windows_from_panes
+    # Made-up panes: three busy keys with equal counts, many rare ones, and a quiet time with two keys.
+    panes = spark.sql("""
+        SELECT concat('busy', id % 3) AS key, id div 3 * 20 AS pane, 4L AS c FROM range(300)
+        UNION ALL SELECT concat('rare', id), id * 7 % 2000, 1L FROM range(200)
+        UNION ALL SELECT concat('tie', id), id, 60L FROM range(3)
+        UNION ALL SELECT concat('quiet', id), 5000 + id, 1L FROM range(2)""")
+    every, near = windows_from_panes(panes, 300, 1), windows_from_panes(panes, 300, 1, top=3)
+    for k in (1, 3):
+        assert_same_bag(rows_of(rank_windows(k, "key")(near)), rows_of(rank_windows(k, "key")(every)))
+    assert near.count() < every.count() / 4
+    assert rows_of(rank_windows(0, "key")(windows_from_panes(panes, 300, 1, top=0))) == []
+
+
 def test_sliding_counts_come_in_order_of_time(spark, sf0001, scratch):
     from cinesift.streaming.windows import PIECE
     counts = jobs.url_sliding_counts(spark, sf0001, size=3600, slide=60, work_dir=scratch)
