@@ -76,18 +76,18 @@ def sessions_of(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of ``requests`` (host, time, url): a pause of ``gap_seconds`` or more begins a new one.
 
     Requests within one slot of the clock that is as long as the pause belong
-    together in any case.  So they are counted per slot first, and only slots
-    are put in order: however busy a host is, it has few of them.
+    together in any case.  So only slots are put in order: however busy a host
+    is, it has few of them.  Their times are found apart from the pages, which
+    are many and are sent on with nothing but their number of requests.
     """
-    slot = F.floor(F.unix_seconds("time") / gap_seconds).alias("slot")
-    pages = requests.groupBy("host", slot, "url").agg(
-        F.count(F.lit(1)).alias("n"), F.min("time").alias("first"), F.max("time").alias("last"))
-    slots = pages.groupBy("host", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    slotted = requests.withColumn("slot", F.floor(F.unix_seconds("time") / gap_seconds))
+    slots = slotted.groupBy("host", "slot").agg(F.min("time").alias("first"), F.max("time").alias("last"))
     in_order = Window.partitionBy("host").orderBy("slot")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
     begins = F.when(F.coalesce(pause >= gap_seconds * 1_000_000, F.lit(True)), F.col("first"))
-    starts = (slots.select("host", "slot", begins.alias("begins"))
-              .select("host", "slot", F.last("begins", ignorenulls=True).over(in_order).alias("session_start")))
+    starts = (slots.select("host", "slot", "last", begins.alias("begins"))
+              .select("host", "slot", "last", F.last("begins", ignorenulls=True).over(in_order).alias("session_start")))
+    pages = slotted.groupBy("host", "slot", "url").agg(F.count(F.lit(1)).alias("n"))
     return pages.join(starts, ["host", "slot"]).groupBy("host", "session_start").agg(
         F.max("last").alias("session_end"), F.sum("n").alias("requests"), F.count_distinct("url").alias("urls"))
 

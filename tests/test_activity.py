@@ -36,6 +36,25 @@ def test_a_pause_of_half_an_hour_begins_a_session(spark):
                                       ("h", "10:59:59", "10:59:59", 1, 1)]
 
 
+def test_sessions_count_repeats_and_leave_out_rows_without_host_or_time(spark):
+    # Made-up requests: one session over three half hours, with a repeated row.
+    rows = [("h", "10:29:00", "/a"), ("h", "10:29:00", "/a"), ("h", "10:31:00", None), ("h", "11:00:30", "/a"),
+            (None, "10:00:00", "/a"), ("h", None, "/b")]
+    requests = spark.createDataFrame(rows, "host STRING, at STRING, url STRING").selectExpr(
+        "host", "timestamp(concat('2026-03-02 ', at)) AS time", "url")
+    found = activity.sessions_of(requests).selectExpr(
+        "host", "date_format(session_start, 'HH:mm:ss')", "date_format(session_end, 'HH:mm:ss')", "requests", "urls")
+    assert rows_of(found) == [("h", "10:29:00", "11:00:30", 4, 1)]
+    assert activity.sessions_of(requests.limit(0)).count() == 0
+
+
+def test_times_of_sessions_are_found_without_the_urls(spark, sf001):
+    """So that urls, most of what is shuffled, do not carry times along."""
+    plan = activity.visitor_sessions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    timed = [line for line in plan.splitlines() if "partial_min(time" in line]
+    assert timed and not any("url" in line for line in timed)
+
+
 def test_products_bought_by_the_same_customers(spark, scratch):
     # Made-up purchases; the refund and the second purchase change nothing.
     rows = [("a", "x", 1), ("a", "x", 2), ("a", "y", 1), ("b", "x", 1), ("b", "z", -1), ("c", "z", 1)]
